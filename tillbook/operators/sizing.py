@@ -1,0 +1,36 @@
+"""Size checks that decide whether a join side may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side whose optimizer estimate is below this is copied to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, or None when unavailable.
+
+    The estimate comes from file sizes and column widths; it is an upper-bound
+    style figure for scans and filters and costs no Spark job.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    size = estimated_bytes(df)
+    return size is not None and size <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when the size estimate proves the side small.
+
+    Otherwise the side is returned unchanged and Spark plans a shuffle join;
+    adaptive execution may still switch to a broadcast once it has measured
+    the side at run time.
+    """
+    return F.broadcast(df) if is_small(df, max_bytes) else df
