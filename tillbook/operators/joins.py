@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
@@ -13,6 +13,9 @@ from tillbook.operators.sizing import DEFAULT_BROADCAST_BYTES, is_small
 # Rows whose lookup key is NULL can never match; when the join shuffles they
 # are spread over this many hash buckets instead of landing in one task.
 NULL_KEY_BUCKETS = 256
+# The salt hashes this many leading non-key columns; few enough that the
+# scan still reads only the columns the query needs.
+SALT_COLUMNS = 4
 
 
 def _salt_of(dtype: DataType, salt: Column) -> Column | None:
@@ -65,7 +68,9 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
         cond = [F.col(l) == F.col(t) for (l, _), t in zip(pairs, tmp_keys)]
         joined = left.join(right, cond, how)
     elif how == "left" and all(_salt_of(df.schema[l].dataType, F.lit(0)) is not None for l, _ in pairs):
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_BUCKETS))
+        key_cols = {l for l, _ in pairs}
+        spread = [c for c in df.columns if c not in key_cols][:SALT_COLUMNS] or list(key_cols)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(NULL_KEY_BUCKETS))
         salted = [f"__sk{i}" for i in range(len(pairs))]
         left = df.withColumns({
             s: F.coalesce(F.col(l), _salt_of(df.schema[l].dataType, salt)) for (l, _), s in zip(pairs, salted)})
@@ -118,13 +123,12 @@ def with_group_share(df: DataFrame, keys: Sequence[str], value: str, total: str
                      share: str = "share") -> DataFrame:
     """Add each row's group total and its share of it (a double; NULL for a zero total).
 
-    The totals come from an aggregation (partial sums before the shuffle)
-    joined back on the keys, not from a window, so a large group is never
-    gathered into one task.
+    The total is a window sum, so the input is read once.  Every row of a
+    group meets in one task, so use it on aggregated inputs whose groups are
+    bounded (stores of a month), not on raw facts.
     """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(total))
-    joined = lookup(df, totals, list(keys))
-    return joined.withColumn(
+    with_total = df.withColumn(total, F.sum(value).over(Window.partitionBy(*keys)))
+    return with_total.withColumn(
         share, F.try_divide(F.col(value).cast("double"), F.col(total).cast("double")))
 
 

@@ -16,9 +16,10 @@ def estimated_bytes(df: DataFrame) -> int | None:
     style figure for scans and filters and costs no Spark job.
     """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
