@@ -13,7 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
-from tillbook.plans import calendar, customers, finance, ledger, payments, products, reports, stock, stores, views
+from tillbook.plans import (
+    calendar,
+    customers,
+    finance,
+    ledger,
+    loads,
+    payments,
+    products,
+    reports,
+    stock,
+    stores,
+    views,
+)
+from tillbook.session import run_folder
+from tillbook.sources import table_path
+from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
 from tillbook.plans.sales import retail_sales
@@ -407,3 +422,81 @@ def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
         _sales_fact(spark, data_dir, cfg), _sales_calendar(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg),
         _product_dim(spark, data_dir, cfg), _supplier_dim(spark, data_dir, cfg),
         stock.current_stock(positions, cfg), stock.warehouse_dim(positions, None, cfg))
+
+
+# Raw-layer loads ----------------------------------------------------------------
+
+def _load_full(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig) -> DataFrame:
+    snapshot = _t(spark, data_dir, name)[name]
+    return loads.load_full(snapshot, f"{run_folder(spark, 'raw')}/{name}", cfg.load_time)
+
+
+def load_tickets(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Load the ticket header snapshot into a new raw table."""
+    return _load_full(spark, data_dir, "tickets", cfg)
+
+
+def load_ticket_lines(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Load the sold-line snapshot into a new raw table."""
+    return _load_full(spark, data_dir, "ticket_lines", cfg)
+
+
+def load_ticket_returns(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Load the returned-line snapshot into a new raw table."""
+    return _load_full(spark, data_dir, "ticket_returns", cfg)
+
+
+def load_card_payments(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Load the payment snapshot into a new raw table."""
+    return _load_full(spark, data_dir, "card_payments", cfg)
+
+
+def load_payables(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Load the supplier invoice snapshot into a new raw table."""
+    return _load_full(spark, data_dir, "payables", cfg)
+
+
+def _load_keyed(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig) -> DataFrame:
+    keys, order = loads.KEYED_SNAPSHOTS[name]
+    snapshot = _t(spark, data_dir, name)[name]
+    return loads.load_keyed(snapshot, f"{run_folder(spark, 'raw')}/{name}", keys, order, cfg.load_time)
+
+
+def load_shoppers(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Merge the customer register snapshot, keyed by code, into a raw table."""
+    return _load_keyed(spark, data_dir, "shoppers", cfg)
+
+
+def load_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Merge the product master snapshot, keyed by code, into a raw table."""
+    return _load_keyed(spark, data_dir, "products", cfg)
+
+
+def load_stock_levels(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Merge the stock snapshot, keyed by store, product and warehouse, into a raw table."""
+    return _load_keyed(spark, data_dir, "stock_levels", cfg)
+
+
+def load_inventory_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Merge the inventory classification snapshot, keyed by all four columns, into a raw table."""
+    return _load_keyed(spark, data_dir, "inventory_counts", cfg)
+
+
+def export_csv_snapshot(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Write the store register as a dated export and read it back through the spreadsheet loader."""
+    register = _t(spark, data_dir, "store_register")["store_register"]
+    return loads.export_snapshot(register, run_folder(spark, "exports"), "store_register", cfg.as_of)
+
+
+def publish_inventory_copy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Publish an unchanged copy of the inventory classification snapshot."""
+    counts = _t(spark, data_dir, "inventory_counts")["inventory_counts"]
+    return loads.publish_copy(counts, f"{run_folder(spark, 'refined')}/inventory_counts")
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Stream the ticket headers of the folder into the monthly revenue result table."""
+    schema = spark.read.parquet(table_path(data_dir, "tickets")).schema
+    work = run_folder(spark, "stream")
+    return run_monthly_revenue(spark, data_dir, schema, f"{work}/checkpoint", f"{work}/result",
+                               file_glob="tickets.parquet", cfg=cfg)

@@ -24,12 +24,15 @@ TEXT_OPTIONS = {
     "encoding": "UTF-8",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Readers take a NULL only from an unquoted empty cell: a cell written as ""
+# stays an empty string.  The sentinel below never occurs in text exports.
+READ_OPTIONS = {**TEXT_OPTIONS, "nullValue": "\u0000"}
 CSV_GLOB = "*.[cC][sS][vV]"
 
 
 def read_csv_folder(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read every file of a folder: a header row, ``sep`` between cells, every column text."""
-    return spark.read.options(**{**TEXT_OPTIONS, "sep": sep}).csv(path)
+    return spark.read.options(**{**READ_OPTIONS, "sep": sep}).csv(path)
 
 
 def latest_csv_path(spark: SparkSession, folder: str) -> str | None:
@@ -63,7 +66,7 @@ def read_latest_csv(spark: SparkSession, folder: str, schema: StructType | None
     path = latest_csv_path(spark, folder)
     if path is None:
         return None
-    reader = spark.read.options(**TEXT_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", "true")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     raw = reader.csv(path)
