@@ -11,6 +11,7 @@ from tillbook.functions.dates import (
     age_years,
     day_after,
     iso_weekday,
+    midnight,
     month_start,
     parse_timestamp_text,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "day_after",
     "frequency_band",
     "iso_weekday",
+    "midnight",
     "month_start",
     "normalize_code",
     "parse_local_decimal",

@@ -8,6 +8,8 @@ up to the caller (``df.write...``), so a job composes with any sink.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,33 @@ from tillbook.plans.sales import retail_sales
 from tillbook.sources import read_tables
 
 
+# Tables already scanned by the running job, so that a job whose models share
+# an input (most read tickets several times) defines each scan once.
+_SCANS: ContextVar[dict | None] = ContextVar("tillbook_scans", default=None)
+
+
+def job(fn):
+    """Run a job with its own table cache; nested jobs share the caller's."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+        if _SCANS.get() is not None:
+            return fn(spark, data_dir, cfg)
+        token = _SCANS.set({})
+        try:
+            return fn(spark, data_dir, cfg)
+        finally:
+            _SCANS.reset(token)
+    return run
+
+
 def _t(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return read_tables(spark, data_dir, *names)
+    cache = _SCANS.get()
+    if cache is None:
+        return read_tables(spark, data_dir, *names)
+    missing = [n for n in names if (data_dir, n) not in cache]
+    for name, df in read_tables(spark, data_dir, *missing).items():
+        cache[(data_dir, name)] = df
+    return {n: cache[(data_dir, n)] for n in names}
 
 
 def _sales(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
@@ -45,17 +72,20 @@ def _sales(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
 
 # Sales ledger -----------------------------------------------------------------
 
+@job
 def sale_headers(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Header rows of the live ledger."""
     return ledger.sale_headers(_t(spark, data_dir, "tickets")["tickets"], cfg.live_start)
 
 
+@job
 def sold_item_rows(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sold-line rows of the live ledger."""
     t = _t(spark, data_dir, "tickets", "ticket_lines")
     return ledger.sold_items(t["tickets"], t["ticket_lines"], cfg.live_start, cfg.as_of)
 
 
+@job
 def returned_item_rows(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Returned-line rows of the live ledger."""
     t = _t(spark, data_dir, "tickets", "ticket_returns")
@@ -68,11 +98,13 @@ def _archive(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame
                                 cfg.live_start - dt.timedelta(days=1))
 
 
+@job
 def sales_archive(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The 2019-2020 ledger archive."""
     return _archive(spark, data_dir, cfg)
 
 
+@job
 def archive_slice_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Row counts of the archive slices and their total."""
     return ledger.archive_slice_counts(_archive(spark, data_dir, cfg))
@@ -83,6 +115,7 @@ def _retail_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> Dat
     return ledger.build_retail_ledger(t["tickets"], t["ticket_lines"], t["ticket_returns"], cfg)
 
 
+@job
 def retail_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The full retail ledger."""
     return _retail_ledger(spark, data_dir, cfg)
@@ -93,6 +126,7 @@ def _service_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> Da
     return ledger.service_ledger(t["service_tickets"], t["store_register"], cfg)
 
 
+@job
 def service_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Salon export rows as ledger rows."""
     return _service_ledger(spark, data_dir, cfg)
@@ -102,17 +136,20 @@ def _sales_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFr
     return ledger.sales_fact(_retail_ledger(spark, data_dir, cfg), _service_ledger(spark, data_dir, cfg), cfg)
 
 
+@job
 def sales_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Retail and salon ledgers in one fact."""
     return _sales_fact(spark, data_dir, cfg)
 
 
+@job
 def salon_store_crosswalk(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Salon store codes translated to retail store codes."""
     t = _t(spark, data_dir, "service_tickets", "store_register")
     return ledger.salon_store_crosswalk(t["service_tickets"], t["store_register"])
 
 
+@job
 def sales_history_5y(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Ticket header sums per store and exact sale time over the trailing five years."""
     t = _t(spark, data_dir, "tickets")["tickets"]
@@ -126,11 +163,13 @@ def sales_history_5y(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 
 # Payments ---------------------------------------------------------------------
 
+@job
 def retail_payments_summary(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Retail payment sums per posting and payment attributes."""
     return payments.retail_payments_summary(_t(spark, data_dir, "card_payments")["card_payments"], cfg)
 
 
+@job
 def payments_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The payments fact (retail summary; salon payments when an export is given)."""
     return payments.payments_fact(retail_payments_summary(spark, data_dir, cfg), None, cfg)
@@ -138,39 +177,46 @@ def payments_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAUL
 
 # Customers --------------------------------------------------------------------
 
+@job
 def customer_last_purchase(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Latest purchase time per customer and store name."""
     reg = _t(spark, data_dir, "store_register")["store_register"]
     return customers.customer_last_purchase(_sales(spark, data_dir, cfg), reg)
 
 
+@job
 def customer_last_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Seller and time of each customer's latest sale."""
     return customers.customer_last_seller(_sales(spark, data_dir, cfg))
 
 
+@job
 def customer_frequency(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Distinct sale codes per customer over the trailing twelve months."""
     return customers.customer_frequency(_sales(spark, data_dir, cfg), cfg)
 
 
+@job
 def customer_avg_ticket(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Average ticket per customer over the trailing twelve months."""
     return customers.customer_avg_ticket(_sales(spark, data_dir, cfg), cfg)
 
 
+@job
 def customer_profile(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """One profile row per registered customer."""
     t = _t(spark, data_dir, "shoppers", "store_register")
     return customers.customer_profile(t["shoppers"], _sales(spark, data_dir, cfg), t["store_register"], cfg)
 
 
+@job
 def customer_rfm_scores(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Recency, frequency and ticket scores per registered customer."""
     return customers.customer_rfm_scores(_t(spark, data_dir, "shoppers")["shoppers"],
                                          _sales(spark, data_dir, cfg), cfg)
 
 
+@job
 def customer_contact_flags(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Contact-completeness flags per registered customer."""
     return customers.customer_contact_flags(_t(spark, data_dir, "shoppers")["shoppers"], cfg)
@@ -181,21 +227,25 @@ def _customer_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> Data
     return customers.customer_dim(t["shoppers"], _sales(spark, data_dir, cfg), t["service_tickets"], cfg)
 
 
+@job
 def customer_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The customer dimension."""
     return _customer_dim(spark, data_dir, cfg)
 
 
+@job
 def approx_customer_reach(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Estimated distinct buyers per store and month."""
     return reports.approx_customer_reach(_sales(spark, data_dir, cfg))
 
 
+@job
 def sales_value_band_mix(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales and net value per month and ticket value band."""
     return reports.sales_value_band_mix(_sales(spark, data_dir, cfg))
 
 
+@job
 def hourly_sales_profile(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales and net value per store, weekday and hour."""
     return reports.hourly_sales_profile(_sales(spark, data_dir, cfg))
@@ -203,21 +253,25 @@ def hourly_sales_profile(spark: SparkSession, data_dir: str, cfg: RetailConfig =
 
 # Products and stock -----------------------------------------------------------
 
+@job
 def clean_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The cleaned product master."""
     return products.clean_products(_t(spark, data_dir, "products")["products"])
 
 
+@job
 def product_sale_span(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """First and last ledger sale time per product."""
     return products.product_sale_span(_retail_ledger(spark, data_dir, cfg))
 
 
+@job
 def product_class(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Class at each product's latest inventory count."""
     return products.product_class(_t(spark, data_dir, "inventory_counts")["inventory_counts"])
 
 
+@job
 def product_profile(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Cleaned products with first sale and label."""
     span = products.product_sale_span(_retail_ledger(spark, data_dir, cfg))
@@ -230,6 +284,7 @@ def _product_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataF
                                 t["service_tickets"], cfg)
 
 
+@job
 def product_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The product dimension."""
     return _product_dim(spark, data_dir, cfg)
@@ -239,26 +294,31 @@ def _positions(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFra
     return stock.stock_positions(_t(spark, data_dir, "stock_levels")["stock_levels"], cfg)
 
 
+@job
 def stock_positions(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Current non-zero stock positions."""
     return _positions(spark, data_dir, cfg)
 
 
+@job
 def product_last_receipt(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Latest receipt time per product."""
     return stock.product_last_receipt(_positions(spark, data_dir, cfg))
 
 
+@job
 def stock_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The stock fact."""
     return stock.stock_fact(_positions(spark, data_dir, cfg), cfg)
 
 
+@job
 def warehouse_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The warehouse dimension."""
     return stock.warehouse_dim(_positions(spark, data_dir, cfg), None, cfg)
 
 
+@job
 def stock_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Stock positions with product attributes and warehouse name."""
     positions = _positions(spark, data_dir, cfg)
@@ -268,16 +328,19 @@ def stock_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 
 # Stores and other dimensions -------------------------------------------------
 
+@job
 def clean_stores(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The cleaned store list."""
     return stores.clean_stores(_t(spark, data_dir, "store_register")["store_register"])
 
 
+@job
 def store_last_sale(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Latest sale time per store."""
     return stores.store_last_sale(_sales(spark, data_dir, cfg))
 
 
+@job
 def store_directory(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The store directory."""
     return stores.store_directory(_t(spark, data_dir, "store_register")["store_register"], cfg)
@@ -287,6 +350,7 @@ def _store_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFra
     return stores.store_dim(_t(spark, data_dir, "store_register")["store_register"], cfg)
 
 
+@job
 def store_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The store dimension."""
     return _store_dim(spark, data_dir, cfg)
@@ -297,6 +361,7 @@ def _seller_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFr
     return stores.seller_dim(_sales(spark, data_dir, cfg), svc, None, cfg)
 
 
+@job
 def seller_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The seller dimension."""
     return _seller_dim(spark, data_dir, cfg)
@@ -306,6 +371,7 @@ def _supplier_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> Data
     return stores.supplier_dim(_t(spark, data_dir, "products")["products"], None, cfg)
 
 
+@job
 def supplier_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The supplier dimension."""
     return _supplier_dim(spark, data_dir, cfg)
@@ -317,6 +383,7 @@ def _sales_calendar(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> Da
         [_sales(spark, data_dir, cfg).select("sold_at"), svc.select(parse_timestamp_text("sold_at"))], cfg)
 
 
+@job
 def sales_calendar(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Calendar of sale dates with weekday, prior-year date and year-to-date flags."""
     return _sales_calendar(spark, data_dir, cfg)
@@ -328,6 +395,7 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "accounts")["accounts"]
 
 
+@job
 def actual_expenses(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Every payable with settlement month and account attributes."""
     return finance.actual_expenses(_t(spark, data_dir, "payables")["payables"], _accounts(spark, data_dir))
@@ -338,6 +406,7 @@ def _revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame
     return finance.actual_revenue(_sales(spark, data_dir, cfg), t["service_tickets"], t["store_register"], cfg)
 
 
+@job
 def actual_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Monthly revenue and COGS per store and source."""
     return _revenue(spark, data_dir, cfg)
@@ -349,21 +418,25 @@ def _budget(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     return finance.expense_budget(base, finance.budget_rates(_accounts(spark, data_dir)))
 
 
+@job
 def expense_budget(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Budget per expense group, store and month."""
     return _budget(spark, data_dir, cfg)
 
 
+@job
 def finance_calendar(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Months of the expense budget."""
     return calendar.finance_calendar(_budget(spark, data_dir, cfg))
 
 
+@job
 def expense_targets(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Next month's spending target per store and manager-owned account."""
     return finance.expense_targets(_t(spark, data_dir, "payables")["payables"], _accounts(spark, data_dir), cfg)
 
 
+@job
 def dc_cost_allocation(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The DC's monthly spending shared among stores by revenue."""
     return finance.dc_cost_allocation(_revenue(spark, data_dir, cfg),
@@ -377,11 +450,13 @@ def _pnl(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     return finance.pnl_ledger(expenses, revenue, allocation, cfg)
 
 
+@job
 def pnl_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The signed profit-and-loss ledger."""
     return _pnl(spark, data_dir, cfg)
 
 
+@job
 def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """P&L entries with group, P&L levels and finance month."""
     months = calendar.finance_calendar(_budget(spark, data_dir, cfg))
@@ -390,24 +465,28 @@ def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 
 # Reporting views --------------------------------------------------------------
 
+@job
 def sales_by_customer(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with customer and store attributes."""
     return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), _customer_dim(spark, data_dir, cfg),
                                    _store_dim(spark, data_dir, cfg))
 
 
+@job
 def sales_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with product and store attributes."""
     return views.sales_by_product(_sales_fact(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
                                   _store_dim(spark, data_dir, cfg))
 
 
+@job
 def sales_by_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with seller and store attributes."""
     return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), _seller_dim(spark, data_dir, cfg),
                                  _store_dim(spark, data_dir, cfg))
 
 
+@job
 def sales_by_date_supplier(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with calendar, store, product and supplier attributes."""
     return views.sales_by_date_supplier(_sales_fact(spark, data_dir, cfg), _sales_calendar(spark, data_dir, cfg),
@@ -415,6 +494,7 @@ def sales_by_date_supplier(spark: SparkSession, data_dir: str, cfg: RetailConfig
                                         _supplier_dim(spark, data_dir, cfg))
 
 
+@job
 def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with calendar, store, product, supplier, stock per warehouse and warehouse."""
     positions = _positions(spark, data_dir, cfg)
@@ -431,26 +511,31 @@ def _load_full(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig)
     return loads.load_full(snapshot, f"{run_folder(spark, 'raw')}/{name}", cfg.load_time)
 
 
+@job
 def load_tickets(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Load the ticket header snapshot into a new raw table."""
     return _load_full(spark, data_dir, "tickets", cfg)
 
 
+@job
 def load_ticket_lines(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Load the sold-line snapshot into a new raw table."""
     return _load_full(spark, data_dir, "ticket_lines", cfg)
 
 
+@job
 def load_ticket_returns(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Load the returned-line snapshot into a new raw table."""
     return _load_full(spark, data_dir, "ticket_returns", cfg)
 
 
+@job
 def load_card_payments(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Load the payment snapshot into a new raw table."""
     return _load_full(spark, data_dir, "card_payments", cfg)
 
 
+@job
 def load_payables(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Load the supplier invoice snapshot into a new raw table."""
     return _load_full(spark, data_dir, "payables", cfg)
@@ -462,38 +547,45 @@ def _load_keyed(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig
     return loads.load_keyed(snapshot, f"{run_folder(spark, 'raw')}/{name}", keys, order, cfg.load_time)
 
 
+@job
 def load_shoppers(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Merge the customer register snapshot, keyed by code, into a raw table."""
     return _load_keyed(spark, data_dir, "shoppers", cfg)
 
 
+@job
 def load_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Merge the product master snapshot, keyed by code, into a raw table."""
     return _load_keyed(spark, data_dir, "products", cfg)
 
 
+@job
 def load_stock_levels(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Merge the stock snapshot, keyed by store, product and warehouse, into a raw table."""
     return _load_keyed(spark, data_dir, "stock_levels", cfg)
 
 
+@job
 def load_inventory_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Merge the inventory classification snapshot, keyed by all four columns, into a raw table."""
     return _load_keyed(spark, data_dir, "inventory_counts", cfg)
 
 
+@job
 def export_csv_snapshot(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Write the store register as a dated export and read it back through the spreadsheet loader."""
     register = _t(spark, data_dir, "store_register")["store_register"]
     return loads.export_snapshot(register, run_folder(spark, "exports"), "store_register", cfg.as_of)
 
 
+@job
 def publish_inventory_copy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Publish an unchanged copy of the inventory classification snapshot."""
     counts = _t(spark, data_dir, "inventory_counts")["inventory_counts"]
     return loads.publish_copy(counts, f"{run_folder(spark, 'refined')}/inventory_counts")
 
 
+@job
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Stream the ticket headers of the folder into the monthly revenue result table."""
     schema = spark.read.parquet(table_path(data_dir, "tickets")).schema

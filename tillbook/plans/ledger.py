@@ -11,7 +11,9 @@ item measures at once.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +27,7 @@ from pyspark.sql.types import (
 
 from tillbook.config import DEFAULT, RetailConfig
 from tillbook.functions import (
+    midnight,
     month_start,
     normalize_code,
     parse_local_decimal,
@@ -67,6 +70,12 @@ ARCHIVE_SLICES = ("headers_2019", "headers_2020", "items_2019", "items_2020_h1",
 
 
 def _zero(c: str) -> Column:
+    return _zero_in(c, id(SparkContext._active_spark_context))
+
+
+@functools.lru_cache(maxsize=256)
+def _zero_in(c: str, context: int) -> Column:
+    # Built once per column and Spark context; a new context builds its own.
     dtype = IntegerType() if c in HEADER_QTY else MONEY
     return F.lit(0).cast(dtype).alias(c)
 
@@ -144,12 +153,8 @@ def sales_archive(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: D
 
     The period is whole days, each row's own time deciding.
     """
-    return stack([
-        sale_headers(tickets, start, end).withColumn("row_kind", F.lit("header")),
-        sold_items(tickets, ticket_lines, start, end, match="instant").withColumn("row_kind", F.lit("item")),
-        returned_items(tickets, ticket_returns, start, end, match="instant")
-        .withColumn("row_kind", F.lit("return")),
-    ])
+    headers = sale_headers(tickets, start, end).withColumn("row_kind", F.lit("header"))
+    return headers.unionByName(stacked_line_rows(tickets, ticket_lines, ticket_returns, start, end, end, None))
 
 
 def archive_slice_counts(archive: DataFrame) -> DataFrame:
@@ -183,6 +188,10 @@ def retail_ledger(headers: DataFrame, items: DataFrame, returns: DataFrame, arch
         returns.withColumn("row_kind", F.lit("return")),
         archive.select(*LEDGER_COLUMNS, "row_kind"),
     ])
+    return _derive(rows, cfg)
+
+
+def _derive(rows: DataFrame, cfg: RetailConfig) -> DataFrame:
     return rows.select(
         F.lit(cfg.retail_tag).alias("origin"),
         *LEDGER_COLUMNS,
@@ -205,17 +214,65 @@ def retail_ledger(headers: DataFrame, items: DataFrame, returns: DataFrame, arch
     )
 
 
+def stacked_line_rows(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame,
+                      start: dt.date, sold_end: dt.date | None, return_end: dt.date | None,
+                      day_match_from: dt.date | None) -> DataFrame:
+    """Sold-line and returned-line rows from one join of both line tables with the headers.
+
+    Sold lines dated in ``[start, sold_end]`` and returns in ``[start,
+    return_end]`` are stacked and matched to headers once, on raw store and
+    sale code and the calendar date.  Lines dated before ``day_match_from``
+    (all lines when it is None) must also match the header's time exactly;
+    an exact match is a same-day match, so one equi-join serves both rules,
+    and headers and lines are each scanned and shuffled once.
+    """
+    kind = "__kind"
+    sold = filter_period(ticket_lines, "line_at", start, sold_end).withColumn(kind, F.lit("item"))
+    ret = filter_period(ticket_returns, "line_at", start, return_end).withColumn(kind, F.lit("return"))
+    lines = sold.unionByName(ret)
+    last = max((d for d in (sold_end, return_end) if d is not None), default=None)
+    if sold_end is None or return_end is None:
+        last = None
+    hd = filter_period(tickets, "sold_at", start, last)
+    exact = F.col("h.sold_at") == F.col("l.line_at")
+    rule = exact if day_match_from is None else (F.col("l.line_at") >= midnight(day_match_from)) | exact
+    joined = join_lines(hd, lines, match="day").filter(rule)
+    is_item = F.col(f"l.{kind}") == "item"
+    src = dict(zip(ITEM_MEASURES, ("qty", "amount", "cost"))) | dict(zip(RETURN_MEASURES, ("qty", "amount", "cost")))
+    zero = F.lit(0).cast(MONEY)
+    measures = [
+        F.when(is_item if c in ITEM_MEASURES else ~is_item, _money(F.col(f"l.{src[c]}"))).otherwise(zero).alias(c)
+        for c in ITEM_MEASURES + RETURN_MEASURES
+    ]
+    return joined.select(
+        *[normalize_code(F.col(f"h.{c}")).alias(c) for c in HEADER_CODES],
+        F.col("h.sold_at").alias("sold_at"),
+        *[_zero(c) for c in HEADER_MONEY + HEADER_QTY + HEADER_COST],
+        normalize_code(F.col("l.product_code")).alias("product_code"),
+        *measures,
+        F.col(f"l.{kind}").alias("row_kind"),
+    )
+
+
+def ledger_line_rows(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame,
+                     cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Line rows of the whole ledger: archive lines on the exact time, live lines on the day.
+
+    Sold lines stop at ``as_of``; returns have no upper bound.
+    """
+    return stacked_line_rows(tickets, ticket_lines, ticket_returns, cfg.ledger_start, cfg.as_of, None,
+                             cfg.live_start)
+
+
 def build_retail_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame,
                         cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """The whole retail ledger from the three raw ticket tables."""
-    return retail_ledger(
-        sale_headers(tickets, cfg.live_start),
-        sold_items(tickets, ticket_lines, cfg.live_start, cfg.as_of),
-        returned_items(tickets, ticket_returns, cfg.live_start),
-        sales_archive(tickets, ticket_lines, ticket_returns, cfg.ledger_start,
-                      cfg.live_start - dt.timedelta(days=1)),
-        cfg,
-    )
+    """The whole retail ledger from the three raw ticket tables.
+
+    Header rows are every ticket from the ledger start on (live and archive
+    alike); line rows come from ``ledger_line_rows``.
+    """
+    headers = sale_headers(tickets, cfg.ledger_start).withColumn("row_kind", F.lit("header"))
+    return _derive(headers.unionByName(ledger_line_rows(tickets, ticket_lines, ticket_returns, cfg)), cfg)
 
 
 def salon_crosswalk(store_register: DataFrame) -> DataFrame:
