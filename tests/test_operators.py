@@ -74,3 +74,22 @@ def test_trailing_start():
     assert trailing_start(dt.date(2025, 1, 1), 12, inclusive=False) == dt.date(2024, 1, 2)
     assert trailing_start(dt.date(2025, 1, 1), 6, inclusive=True) == dt.date(2024, 7, 1)
     assert trailing_start(dt.date(2025, 3, 31), 1, inclusive=True) == dt.date(2025, 2, 28)
+
+
+def test_lookup_spread_splits_a_hot_key(spark):
+    fact = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+        F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"), F.col("id"))
+    dim = spark.createDataFrame([("hot", "H"), ("k1", "one")], "k string, name string")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = lookup(fact, dim, "k", max_broadcast_bytes=0, spread=8)
+        assert out.count() == 3000
+        assert out.filter(F.col("name") == "H").count() == 1000
+        assert out.filter(F.col("name") == "one").count() == 1
+        hot = out.filter(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().collect()
+        assert len(hot) > 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

@@ -37,7 +37,7 @@ def _pairs(on: str | Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]
 
 def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str, str],
            cols: Sequence[str] | Mapping[str, str] | None = None, how: str = "left",
-           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, spread: int = 1) -> DataFrame:
     """Attach attributes of ``dim`` to ``df`` by equal keys.
 
     ``on`` names the key columns, or maps ``df`` columns to ``dim`` columns.
@@ -50,6 +50,11 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
     rows of a left join whose key is NULL get a salted key spread over
     ``NULL_KEY_BUCKETS`` partitions, and a guard keeps them from matching, so
     a NULL-heavy key (header rows have no product) cannot pile into one task.
+    With ``spread`` above 1, a shuffled join also splits hot non-NULL keys:
+    each ``df`` row takes one of ``spread`` salts from a hash of its columns
+    and every ``dim`` row is repeated once per salt, so a key holding a third
+    of the rows is worked on by ``spread`` tasks.  The dimension is shuffled
+    ``spread`` times over, so use it for keys known to be hot.
     """
     pairs = _pairs(on)
     if cols is None:
@@ -69,13 +74,18 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
         joined = left.join(right, cond, how)
     elif how == "left" and all(_salt_of(df.schema[l].dataType, F.lit(0)) is not None for l, _ in pairs):
         key_cols = {l for l, _ in pairs}
-        spread = [c for c in df.columns if c not in key_cols][:SALT_COLUMNS] or list(key_cols)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(NULL_KEY_BUCKETS))
+        spread_cols = [c for c in df.columns if c not in key_cols][:SALT_COLUMNS] or list(key_cols)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(NULL_KEY_BUCKETS))
         salted = [f"__sk{i}" for i in range(len(pairs))]
         left = df.withColumns({
             s: F.coalesce(F.col(l), _salt_of(df.schema[l].dataType, salt)) for (l, _), s in zip(pairs, salted)})
         cond = [F.col(s) == F.col(t) for s, t in zip(salted, tmp_keys)]
         cond += [F.col(l).isNotNull() for l, _ in pairs]
+        if spread > 1:
+            left = left.withColumn("__ls", F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread)))
+            right = right.withColumn("__rs", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
+            cond.append(F.col("__ls") == F.col("__rs"))
+            salted += ["__ls", "__rs"]
         joined = left.join(right, cond, how).drop(*salted)
     else:
         cond = [F.col(l) == F.col(t) for (l, _), t in zip(pairs, tmp_keys)]
@@ -132,9 +142,8 @@ def with_group_share(df: DataFrame, keys: Sequence[str], value: str, total: str
         share, F.try_divide(F.col(value).cast("double"), F.col(total).cast("double")))
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Mapping[str, str] | Sequence[str], str]]
-              ) -> DataFrame:
-    """Chain left lookups.  Each entry is ``(dim, on, prefix)``.
+def star_join(fact: DataFrame, dims: Sequence[tuple], spread: Mapping[str, int] | None = None) -> DataFrame:
+    """Chain left lookups.  Each entry is ``(dim, on, prefix)``; ``spread`` maps a prefix to its salt count.
 
     Attribute columns of a dimension are renamed ``<prefix><name>`` (or
     ``<prefix>dim_<name>`` when that is taken) so that names never clash; a later entry may key on an attribute an earlier one
@@ -151,5 +160,5 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Mapping[str, str]
                 continue
             name = f"{prefix}{c}"
             attrs[c] = name if name not in taken else f"{prefix}dim_{c}"
-        out = lookup(out, dim, dict(pairs), attrs)
+        out = lookup(out, dim, dict(pairs), attrs, spread=(spread or {}).get(prefix, 1))
     return out

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import star_join
 
+# Salt counts for dimensions with hot keys, used when the dimension is too big
+# to broadcast: the walk-in customer and the best-selling products each hold a
+# large share of the sales rows.
+HOT_KEYS = {"customer_": 16, "product_": 16}
+
 
 def _fact(fact: DataFrame) -> DataFrame:
     return fact.drop("origin")
@@ -22,19 +27,19 @@ def _fact(fact: DataFrame) -> DataFrame:
 def sales_by_customer(fact: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every sales row with all customer and store attributes."""
     return star_join(_fact(fact), [(customers, {"customer_key": "customer_key"}, "customer_"),
-                                   (stores, {"store_key": "store_key"}, "store_")])
+                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
 
 
 def sales_by_product(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Every sales row with all product and store attributes."""
     return star_join(_fact(fact), [(products, {"product_key": "product_key"}, "product_"),
-                                   (stores, {"store_key": "store_key"}, "store_")])
+                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
 
 
 def sales_by_seller(fact: DataFrame, sellers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every sales row with seller and store attributes."""
     return star_join(_fact(fact), [(sellers, {"seller_key": "seller_key"}, "seller_"),
-                                   (stores, {"store_key": "store_key"}, "store_")])
+                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def sales_by_date_supplier(fact: DataFrame, calendar: DataFrame, stores: DataFra
         (stores, {"store_key": "store_key"}, "store_"),
         (products, {"product_key": "product_key"}, "product_"),
         (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
-    ])
+    ], HOT_KEYS)
 
 
 def sales_with_stock(fact: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame,
@@ -68,7 +73,7 @@ def sales_with_stock(fact: DataFrame, calendar: DataFrame, stores: DataFrame, pr
         (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
         (stock, {"product_key": "product_key", "store_key": "store_key"}, ""),
         (warehouses, {"warehouse_code": "warehouse_code"}, ""),
-    ])
+    ], HOT_KEYS)
 
 
 def stock_by_product(positions: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
