@@ -62,3 +62,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
 def test_pnl_has_every_entry_kind(spark, small_dir):
     groups = {r.group_code for r in jobs.pnl_ledger(spark, small_dir).select("group_code").distinct().collect()}
     assert {14, 15, 19, 20, 21, 22, 23, 24} <= groups
+
+
+def test_reach_estimates_lie_within_five_percent(spark, small_dir, odd_dir):
+    from tillbook.functions import month_start, normalize_code
+    from tillbook.plans.sales import retail_sales
+    for path in (small_dir, odd_dir):
+        est = jobs.approx_customer_reach(spark, path)
+        sales = retail_sales(spark.read.parquet(f"{path}/tickets.parquet")).filter(F.col("customer_code").isNotNull())
+        exact = sales.groupBy("store_code", month_start("sold_at").alias("month")).agg(
+            F.count_distinct(normalize_code("customer_code")).alias("exact"))
+        both = exact.join(est, ["store_code", "month"], "full_outer").collect()
+        assert both and all(r.exact is not None and r.buyers_estimate is not None for r in both)
+        assert all(abs(r.buyers_estimate - r.exact) <= 0.05 * r.exact for r in both)

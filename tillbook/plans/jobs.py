@@ -592,3 +592,23 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailCon
     work = run_folder(spark, "stream")
     return run_monthly_revenue(spark, data_dir, schema, f"{work}/checkpoint", f"{work}/result",
                                file_glob="tickets.parquet", cfg=cfg)
+
+
+# Added reports --------------------------------------------------------------------
+
+@job
+def store_month_kpis(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Tickets, revenue, items sold, average ticket and items per ticket per store and month."""
+    return reports.store_month_kpis(_retail_ledger(spark, data_dir, cfg))
+
+
+@job
+def payment_type_mix(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Payment amount and share per store, month and payment type."""
+    return reports.payment_type_mix(retail_payments_summary(spark, data_dir, cfg))
+
+
+@job
+def seller_monthly_sales(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Tickets and revenue per seller (retail or salon) and month."""
+    return reports.seller_monthly_sales(_sales(spark, data_dir, cfg), _service_ledger(spark, data_dir, cfg), cfg)

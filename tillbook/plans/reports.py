@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import iso_weekday, month_start, normalize_code, value_band
+from tillbook.config import DEFAULT, RetailConfig
+from tillbook.functions import iso_weekday, month_start, normalize_code, source_key, value_band
 
 # Relative standard error of the distinct-customer sketch: 1% keeps every
 # estimate well inside 5% of the exact count.
@@ -34,3 +35,53 @@ def approx_customer_reach(sales: DataFrame, rsd: float = REACH_RSD) -> DataFrame
     buyers = sales.filter(F.col("customer_code").isNotNull())
     return buyers.groupBy("store_code", month_start("sold_at").alias("month")).agg(
         F.approx_count_distinct(normalize_code("customer_code"), rsd).cast("bigint").alias("buyers_estimate"))
+
+
+def store_month_kpis(ledger: DataFrame) -> DataFrame:
+    """Per store and month of the retail ledger: tickets, net revenue, items sold and their ratios.
+
+    Tickets and revenue come from header rows, items from sold-line rows, in
+    one aggregation over the ledger; ``avg_ticket`` and ``items_per_ticket``
+    are doubles, NULL for a month without tickets.
+    """
+    header = F.col("row_kind") == "header"
+    agg = ledger.groupBy("store_code", "month").agg(
+        F.count(F.when(header, F.lit(1))).alias("tickets"),
+        F.sum(F.when(header, F.col("net_total"))).cast("decimal(38,2)").alias("revenue"),
+        F.sum(F.when(F.col("row_kind") == "item", F.col("item_qty"))).cast("decimal(38,2)").alias("items_sold"))
+    tickets = F.col("tickets").cast("double")
+    return agg.select(
+        "store_code", "month", "tickets", "revenue", "items_sold",
+        F.try_divide(F.col("revenue").cast("double"), tickets).alias("avg_ticket"),
+        F.try_divide(F.col("items_sold").cast("double"), tickets).alias("items_per_ticket"))
+
+
+def payment_type_mix(payments_summary: DataFrame) -> DataFrame:
+    """Per store, month and payment type: amount and its share of the store's month.
+
+    Feeds card-fee estimates, which the P&L otherwise takes as a flat rate of
+    revenue.  The share is a window over the already aggregated rows, whose
+    groups hold one row per payment type.
+    """
+    agg = payments_summary.groupBy("store_code", month_start("posted_at").alias("month"), "payment_type").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("postings"))
+    total = F.sum("amount").over(Window.partitionBy("store_code", "month"))
+    return agg.withColumn("share", F.try_divide(F.col("amount").cast("double"), total.cast("double")))
+
+
+def seller_monthly_sales(sales: DataFrame, services: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Per seller key and month: tickets and revenue, retail sellers and salon professionals alike.
+
+    Retail tickets are header rows (distinct sale codes per store); a salon
+    ticket is a distinct sale code of the export, whose services each add
+    their billed amount.
+    """
+    retail = sales.filter(F.col("seller_code").isNotNull()).select(
+        source_key(cfg.retail_tag, "seller_code").alias("seller_key"), month_start("sold_at").alias("month"),
+        F.concat_ws("|", "store_code", "sale_code").alias("ticket"), F.col("net_total").alias("revenue"))
+    salon = services.filter(F.col("seller_key").isNotNull() & F.col("month").isNotNull()).select(
+        "seller_key", "month", F.concat_ws("|", "store_code", "sale_code").alias("ticket"),
+        F.col("net_total").alias("revenue"))
+    both = retail.unionByName(salon)
+    return both.groupBy("seller_key", "month").agg(
+        F.count_distinct("ticket").alias("tickets"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))

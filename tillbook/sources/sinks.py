@@ -9,7 +9,6 @@ it again with the same input, also after a stop midway, leaves the same table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -162,7 +161,3 @@ def load_keyed_snapshot(snapshot: DataFrame, target: str, keys: Sequence[str], l
     write_table(merged, target, "overwrite", partition_by=[F.year(LOAD_COL)])
     return True
 
-
-def staging_path(target: str) -> str:
-    """A fresh sibling folder for intermediate output of one run."""
-    return f"{target.rstrip('/')}__staging_{uuid.uuid4().hex}"
