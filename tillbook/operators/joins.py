@@ -97,12 +97,14 @@ def map_codes(df: DataFrame, crosswalk: DataFrame, src: str, dst: str, out: str,
               code: str | Column | None = None) -> DataFrame:
     """Translate ``code`` (default the column ``out``) through ``crosswalk[src] -> crosswalk[dst]``.
 
-    Unmapped codes give NULL.  The crosswalk is a small register, broadcast
-    when its size estimate allows.
+    Unmapped codes give NULL; a code listed twice maps to its smallest
+    target.  The crosswalk is a small register, broadcast when its size
+    estimate allows.
     """
     code = F.col(out) if code is None else (F.col(code) if isinstance(code, str) else code)
     key = "__code"
-    walk = crosswalk.select(F.col(src).alias(key), F.col(dst).alias("__mapped")).dropDuplicates([key])
+    # A code listed twice maps to its smallest target, whatever the input order.
+    walk = crosswalk.groupBy(F.col(src).alias(key)).agg(F.min(dst).alias("__mapped"))
     joined = lookup(df.withColumn(key, code), walk, key)
     return joined.withColumn(out, F.col("__mapped")).drop(key, "__mapped")
 

@@ -29,7 +29,7 @@ from tillbook.plans import (
     views,
 )
 from tillbook.session import run_folder
-from tillbook.sources import table_path
+from tillbook.sources import table_path, write_stage
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
@@ -66,6 +66,16 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: cache[(data_dir, n)] for n in names}
 
 
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate derived from a large input to this run's stage folder.
+
+    Views join such dimensions to the whole fact; read back from its files, a
+    dimension's true size is known, so the lookup broadcasts it instead of
+    shuffling the fact.  It also cuts the dimension's lineage.
+    """
+    return write_stage(df, f"{run_folder(spark, 'stage')}/{name}")
+
+
 def _sales(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     return retail_sales(_t(spark, data_dir, "tickets")["tickets"], cfg)
 
@@ -444,7 +454,9 @@ def dc_cost_allocation(spark: SparkSession, data_dir: str, cfg: RetailConfig = D
 
 
 def _pnl(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
-    revenue = _revenue(spark, data_dir, cfg)
+    # Revenue feeds both the revenue entries and the allocation; staging it
+    # computes the fact aggregation once.
+    revenue = _stage(spark, _revenue(spark, data_dir, cfg), "actual_revenue")
     expenses = actual_expenses(spark, data_dir, cfg)
     allocation = finance.dc_cost_allocation(revenue, expenses, cfg)
     return finance.pnl_ledger(expenses, revenue, allocation, cfg)
@@ -459,7 +471,7 @@ def pnl_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT)
 @job
 def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """P&L entries with group, P&L levels and finance month."""
-    months = calendar.finance_calendar(_budget(spark, data_dir, cfg))
+    months = _stage(spark, calendar.finance_calendar(_budget(spark, data_dir, cfg)), "finance_calendar")
     return finance.pnl_by_hierarchy(_pnl(spark, data_dir, cfg), _accounts(spark, data_dir), months)
 
 
@@ -468,30 +480,31 @@ def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 @job
 def sales_by_customer(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with customer and store attributes."""
-    return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), _customer_dim(spark, data_dir, cfg),
-                                   _store_dim(spark, data_dir, cfg))
+    customers_ = _stage(spark, _customer_dim(spark, data_dir, cfg), "customer_dim")
+    return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), customers_, _store_dim(spark, data_dir, cfg))
 
 
 @job
 def sales_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with product and store attributes."""
-    return views.sales_by_product(_sales_fact(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
-                                  _store_dim(spark, data_dir, cfg))
+    products_ = _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim")
+    return views.sales_by_product(_sales_fact(spark, data_dir, cfg), products_, _store_dim(spark, data_dir, cfg))
 
 
 @job
 def sales_by_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with seller and store attributes."""
-    return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), _seller_dim(spark, data_dir, cfg),
-                                 _store_dim(spark, data_dir, cfg))
+    sellers = _stage(spark, _seller_dim(spark, data_dir, cfg), "seller_dim")
+    return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), sellers, _store_dim(spark, data_dir, cfg))
 
 
 @job
 def sales_by_date_supplier(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with calendar, store, product and supplier attributes."""
-    return views.sales_by_date_supplier(_sales_fact(spark, data_dir, cfg), _sales_calendar(spark, data_dir, cfg),
-                                        _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
-                                        _supplier_dim(spark, data_dir, cfg))
+    return views.sales_by_date_supplier(
+        _sales_fact(spark, data_dir, cfg), _stage(spark, _sales_calendar(spark, data_dir, cfg), "calendar"),
+        _store_dim(spark, data_dir, cfg), _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim"),
+        _supplier_dim(spark, data_dir, cfg))
 
 
 @job
@@ -499,9 +512,10 @@ def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     """Sales rows with calendar, store, product, supplier, stock per warehouse and warehouse."""
     positions = _positions(spark, data_dir, cfg)
     return views.sales_with_stock(
-        _sales_fact(spark, data_dir, cfg), _sales_calendar(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg),
-        _product_dim(spark, data_dir, cfg), _supplier_dim(spark, data_dir, cfg),
-        stock.current_stock(positions, cfg), stock.warehouse_dim(positions, None, cfg))
+        _sales_fact(spark, data_dir, cfg), _stage(spark, _sales_calendar(spark, data_dir, cfg), "calendar"),
+        _store_dim(spark, data_dir, cfg), _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim"),
+        _supplier_dim(spark, data_dir, cfg), stock.current_stock(positions, cfg),
+        _stage(spark, stock.warehouse_dim(positions, None, cfg), "warehouse_dim"))
 
 
 # Raw-layer loads ----------------------------------------------------------------

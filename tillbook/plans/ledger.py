@@ -276,11 +276,13 @@ def build_retail_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_retu
 
 
 def salon_crosswalk(store_register: DataFrame) -> DataFrame:
-    """Salon store code to retail store code, both without their leading ``#``."""
+    """Salon store code to retail store code, both without their leading ``#``.
+
+    A salon code listed on two register rows maps to the smaller retail code.
+    """
     return (store_register.filter(F.col("services_code").isNotNull())
-            .select(strip_hash("services_code").alias("salon_store_code"),
-                    strip_hash("retail_code").alias("retail_store_code"))
-            .dropDuplicates(["salon_store_code"]))
+            .groupBy(strip_hash("services_code").alias("salon_store_code"))
+            .agg(F.min(strip_hash("retail_code")).alias("retail_store_code")))
 
 
 def salon_store_crosswalk(service_tickets: DataFrame, store_register: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tillbook.sources.sinks import (
     load_keyed_snapshot,
     merge_actions,
     with_load_time,
+    write_stage,
     write_table,
 )
 from tillbook.sources.tables import read_table, read_tables, sql_transform, table_path
@@ -27,5 +28,6 @@ __all__ = [
     "with_load_time",
     "with_source_file",
     "write_csv_snapshot",
+    "write_stage",
     "write_table",
 ]

@@ -161,3 +161,14 @@ def load_keyed_snapshot(snapshot: DataFrame, target: str, keys: Sequence[str], l
     write_table(merged, target, "overwrite", partition_by=[F.year(LOAD_COL)])
     return True
 
+
+
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to ``path`` and return it read back.
+
+    The read-back plan starts at the written files: its lineage is cut, and
+    Catalyst sizes it from the files, so a small dimension derived from a
+    large fact is then known to be small and can be broadcast.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
