@@ -106,3 +106,13 @@ def test_sql_transform(spark):
     assert sql_transform(spark, "SELECT sum(x) AS s FROM {t}", t=df).collect()[0].s == 3
     with pytest.raises(ValueError):
         sql_transform(spark, "  ", t=df)
+
+
+def test_stage_makes_a_small_aggregate_look_small(spark, scratch):
+    from tillbook.operators.sizing import estimated_bytes
+    from tillbook.sources import write_stage
+    big = spark.range(0, 200000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    agg = big.groupBy("k").agg(F.sum("v").alias("s"))
+    staged = write_stage(agg, f"{scratch}/stage")
+    assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in agg.collect())
+    assert estimated_bytes(staged) < 100000

@@ -33,6 +33,7 @@ from tillbook.sources import table_path, write_stage
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
+from tillbook.operators.sizing import is_small
 from tillbook.plans.sales import retail_sales
 from tillbook.sources import read_tables
 
@@ -67,12 +68,17 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
 
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a small intermediate derived from a large input to this run's stage folder.
-
-    Views join such dimensions to the whole fact; read back from its files, a
-    dimension's true size is known, so the lookup broadcasts it instead of
-    shuffling the fact.  It also cuts the dimension's lineage.
+    """Write an intermediate derived from a large input to this run's stage folder.
+
+    Views join such dimensions to the whole fact.  Catalyst sizes an
+    aggregate by its input, so a small dimension built from a large fact
+    looks large and the fact would be shuffled for it.  Read back from its
+    files, the dimension's true size is known and the lookup broadcasts it
+    when it is small.  When the estimate already proves it small, nothing is
+    written.
     """
+    if is_small(df):
+        return df
     return write_stage(df, f"{run_folder(spark, 'stage')}/{name}")
 
 
