@@ -36,7 +36,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral_value() else format(v.normalize(), "f")
+        return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):

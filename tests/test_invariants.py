@@ -75,3 +75,50 @@ def test_reach_estimates_lie_within_five_percent(spark, small_dir, odd_dir):
         both = exact.join(est, ["store_code", "month"], "full_outer").collect()
         assert both and all(r.exact is not None and r.buyers_estimate is not None for r in both)
         assert all(abs(r.buyers_estimate - r.exact) <= 0.05 * r.exact for r in both)
+
+
+def test_sales_fact_is_both_ledgers(spark, odd_dir):
+    fact = jobs.sales_fact(spark, odd_dir)
+    retail = jobs.retail_ledger(spark, odd_dir)
+    services = jobs.service_ledger(spark, odd_dir)
+    assert fact.count() == retail.count() + services.count()
+    assert fact.filter(F.col("origin") == "SERVICES").count() == spark.read.parquet(
+        f"{odd_dir}/service_tickets.parquet").count()
+    for col in ("net_total", "item_amount", "cost_total"):
+        assert _sum(fact, col) == (_sum(retail, col) or 0) + (_sum(services, col) or 0)
+
+
+def test_pnl_entries_follow_their_inputs(spark, odd_dir):
+    pnl = jobs.pnl_ledger(spark, odd_dir)
+    revenue = jobs.actual_revenue(spark, odd_dir)
+    payables = spark.read.parquet(f"{odd_dir}/payables.parquet")
+    alloc = jobs.dc_cost_allocation(spark, odd_dir)
+    retail_rows = revenue.filter(F.col("group_code") == 14).count()
+    salon_rows = revenue.filter(F.col("group_code") == 15).count()
+    expected = payables.count() + 4 * retail_rows + 3 * salon_rows + 2 * alloc.count()
+    assert pnl.count() == expected
+    derived = pnl.filter(F.col("invoice_no") == 0)
+    assert derived.filter((F.col("group_code") == 20)).count() == revenue.count()
+    revenue_total = _sum(revenue, "revenue")
+    assert _sum(pnl.filter(F.col("group_code").isin(14, 15) & (F.col("invoice_no") == 0)), "amount") == revenue_total
+
+
+def test_customer_dim_carries_the_scores(spark, small_dir):
+    dim = jobs.customer_dim(spark, small_dir)
+    scores = jobs.customer_rfm_scores(spark, small_dir)
+    retail = dim.filter(F.col("source_system") == "RETAIL")
+    assert retail.count() == scores.count()
+    cols = ["customer_code", "recency_days", "recency_band", "frequency", "frequency_band", "avg_ticket", "active",
+            "score", "age", "age_band"]
+    assert rows_of_spark(retail.select(*cols)) == rows_of_spark(scores.select(*cols))
+    salon = spark.read.parquet(f"{small_dir}/service_tickets.parquet").filter(F.col("customer_code").isNotNull())
+    assert dim.filter(F.col("source_system") == "SERVICES").count() == salon.select("customer_code").distinct().count()
+
+
+def test_fact_keys_find_their_dimension_rows(spark, small_dir):
+    fact = jobs.sales_fact(spark, small_dir)
+    sellers = jobs.seller_dim(spark, small_dir).select("seller_key")
+    keys = fact.select("seller_key").filter(F.col("seller_key").isNotNull()).distinct()
+    assert keys.join(sellers, "seller_key", "left_anti").count() == 0
+    payments = jobs.payments_fact(spark, small_dir)
+    assert _sum(payments, "amount") == _sum(jobs.retail_payments_summary(spark, small_dir), "amount")
