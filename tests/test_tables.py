@@ -58,3 +58,30 @@ def test_union_distinct_adds_a_member_once(spark):
     member = spark.range(1).select(F.lit("0").alias("code"), F.lit("N/A").alias("name"))
     out = union_distinct([a, member, member])
     assert sorted(tuple(r) for r in out.collect()) == [("0", "N/A"), ("1", "main")]
+
+
+def test_parse_local_decimals_skips_absent_columns(spark):
+    from tillbook.operators import parse_local_decimals
+    df = spark.createDataFrame([("1.234,56", "x")], "billed string, other string")
+    out = parse_local_decimals(df, ["billed", "discount"])
+    assert out.dtypes == [("billed", "decimal(18,2)"), ("other", "string")]
+    assert out.first().billed == Decimal("1234.56")
+
+
+def test_load_snapshot_chooses_merge_by_keys(spark, scratch):
+    from tillbook.sources import load_snapshot
+    from tillbook.sources.sinks import read_raw
+    df = spark.createDataFrame([("1", "b"), ("1", "a")], "code string, name string")
+    at = dt.datetime(2025, 1, 1)
+    assert load_snapshot(df, f"{scratch}/full", at)
+    assert load_snapshot(df, f"{scratch}/keyed", at, keys=["code"])
+    assert read_raw(spark, f"{scratch}/full").count() == 2
+    assert [r.name for r in read_raw(spark, f"{scratch}/keyed").collect()] == ["a"]
+
+
+def test_last_seller_presentation_order(spark):
+    from tillbook.plans.customers import customer_last_seller
+    sales = spark.createDataFrame([("1", dt.datetime(2024, 1, 1), "9"), ("2", dt.datetime(2024, 1, 2), "8"),
+                                   (None, dt.datetime(2024, 1, 3), "7")],
+                                  "customer_code string, sold_at timestamp_ntz, seller_code string")
+    assert [r.customer_code for r in customer_last_seller(sales, ordered=True).collect()] == ["2", "1", None]

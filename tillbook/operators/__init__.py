@@ -1,6 +1,6 @@
 """Reusable table operators: each takes and returns DataFrames."""
 
-from tillbook.operators.conform import clean_headers, conform, fill_defaults
+from tillbook.operators.conform import clean_headers, conform, fill_defaults, parse_local_decimals
 from tillbook.operators.filters import filter_period, filter_trailing
 from tillbook.operators.joins import (
     join_lines,
@@ -25,6 +25,7 @@ __all__ = [
     "latest_per_key",
     "lookup",
     "map_codes",
+    "parse_local_decimals",
     "stack",
     "stack_slices",
     "star_join",

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillbook.functions.money import parse_local_decimal
+
 
 def conform(df: DataFrame, schema: StructType, rename: Mapping[str, str] | None = None,
             defaults: Mapping[str, object] | None = None) -> DataFrame:
@@ -69,3 +71,9 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object], blanks: bool =
             missing = missing | (F.trim(c) == "")
         out[name] = F.when(missing, F.lit(value)).otherwise(c)
     return df.withColumns(out)
+
+
+def parse_local_decimals(df: DataFrame, cols) -> DataFrame:
+    """Parse the named text columns written as ``1.234,56`` into decimal(18,2); absent columns are ignored."""
+    present = [c for c in cols if c in df.columns]
+    return df.withColumns({c: parse_local_decimal(c) for c in present})

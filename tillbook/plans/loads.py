@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.functions import parse_local_decimal
-from tillbook.operators import clean_headers
+from tillbook.operators import clean_headers, parse_local_decimals
 from tillbook.sources import (
     load_full_snapshot,
     load_keyed_snapshot,
@@ -57,7 +56,7 @@ def load_keyed(snapshot: DataFrame, target: str, keys: Sequence[str], order: Seq
 def load_salon_export(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load every export file of ``folder`` (all cells text), parse the money columns, replace the table."""
     raw = clean_headers(read_csv_folder(spark, folder), hyphens=False)
-    parsed = raw.withColumns({c: parse_local_decimal(c) for c in SALON_MONEY_COLUMNS if c in raw.columns})
+    parsed = parse_local_decimals(raw, SALON_MONEY_COLUMNS)
     write_table(parsed, target, "replace")
     return spark.read.parquet(target)
 

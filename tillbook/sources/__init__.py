@@ -6,6 +6,7 @@ from tillbook.sources.sinks import (
     create_table,
     load_full_snapshot,
     load_keyed_snapshot,
+    load_snapshot,
     merge_actions,
     with_load_time,
     write_stage,
@@ -17,6 +18,7 @@ __all__ = [
     "create_table",
     "load_full_snapshot",
     "load_keyed_snapshot",
+    "load_snapshot",
     "merge_actions",
     "read_csv_folder",
     "read_jdbc",

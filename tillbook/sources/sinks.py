@@ -163,6 +163,14 @@ def load_keyed_snapshot(snapshot: DataFrame, target: str, keys: Sequence[str], l
 
 
 
+def load_snapshot(snapshot: DataFrame, target: str, loaded_at: dt.datetime, keys: Sequence[str] = (),
+                  order: Sequence[str] | None = None) -> bool:
+    """Load a database snapshot: merged by ``keys`` when given, else replacing the whole table."""
+    if keys:
+        return load_keyed_snapshot(snapshot, target, keys, loaded_at, order)
+    return load_full_snapshot(snapshot, target, loaded_at)
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table to ``path`` and return it read back.
 
