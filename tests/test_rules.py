@@ -109,3 +109,14 @@ def test_calendar_flags_follow_as_of(spark):
     r = got[dt.date(2024, 1, 7)]
     assert (r.weekday, r.prior_year_date, r.ytd, r.ytt) == (7, dt.date(2023, 1, 8), False, True)
     assert (got[dt.date(2024, 1, 6)].ytd, got[dt.date(2024, 1, 8)].ytt) == (True, False)
+
+
+def test_timestamp_text_ignores_the_session_time_zone(spark):
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # 2018-11-04 00:30 does not exist on São Paulo clocks (daylight saving began at midnight).
+        got = col_values(spark, ["2018-11-04 00:30:00"], "string", parse_timestamp_text)
+        assert got == [dt.datetime(2018, 11, 4, 0, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)

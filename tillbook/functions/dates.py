@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TEXT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -39,9 +38,19 @@ def day_after(d: dt.date) -> Column:
 
 
 def parse_timestamp_text(c: str | Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text as a timestamp; anything else is NULL."""
+    """Read ``yyyy-MM-dd HH:mm:ss`` text as a timestamp; anything else, or an impossible date, is NULL.
+
+    The fields are assembled into a timestamp without time zone, so the
+    wall-clock time is kept exactly whatever the session time zone (even a
+    time that a daylight-saving change skips).
+    """
     c = _col(c)
-    parsed = F.try_to_timestamp(c, F.lit(TEXT_TIME_FORMAT)).cast("timestamp_ntz")
+
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
+
+    parsed = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+                                      field(18, 2))
     return F.when(c.rlike(_TEXT_TIME_PATTERN), parsed)
 
 
