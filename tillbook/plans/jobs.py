@@ -29,7 +29,8 @@ from tillbook.plans import (
     views,
 )
 from tillbook.session import run_folder
-from tillbook.sources import table_path, write_stage
+from tillbook.schemas import input_schema
+from tillbook.sources import write_stage
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
@@ -608,7 +609,7 @@ def publish_inventory_copy(spark: SparkSession, data_dir: str, cfg: RetailConfig
 @job
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Stream the ticket headers of the folder into the monthly revenue result table."""
-    schema = spark.read.parquet(table_path(data_dir, "tickets")).schema
+    schema = input_schema("tickets")
     work = run_folder(spark, "stream")
     return run_monthly_revenue(spark, data_dir, schema, f"{work}/checkpoint", f"{work}/result",
                                file_glob="tickets.parquet", cfg=cfg)

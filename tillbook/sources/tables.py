@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.schemas import input_schema
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder that holds one ``<name>.parquet`` per table."""
@@ -13,8 +15,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Scan the named Parquet tables of ``data_dir``; nothing is read until an action."""
-    return {n: spark.read.parquet(table_path(data_dir, n)) for n in names}
+    """Scan the named Parquet tables of ``data_dir``; nothing is read until an action.
+
+    Tables with a declared schema are read with it, which skips schema
+    inference; others are inferred from the files.
+    """
+    out = {}
+    for n in names:
+        schema = input_schema(n)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        out[n] = reader.parquet(table_path(data_dir, n))
+    return out
 
 
 def read_table(spark: SparkSession, name: str, layers: Sequence[str]) -> DataFrame:
