@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,25 @@ def test_stage_makes_a_small_aggregate_look_small(spark, scratch):
     staged = write_stage(agg, f"{scratch}/stage")
     assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in agg.collect())
     assert estimated_bytes(staged) < 100000
+
+
+def test_salon_export_loader_parses_money_and_keeps_repeats(spark, scratch):
+    from tillbook.plans.loads import load_salon_export
+    folder = f"{scratch}/export"
+    os.makedirs(folder)
+    # Made-up salon export rows: local notation, a dotted amount, junk, blanks, a repeated row and a NULL cell.
+    files = {
+        "day1.csv": "Store Code;Sale Code;Billed Amount;Commission;Discount\n"
+                    "5001;1;1.234,56;10,00;0,00\n5001;1;1.234,56;10,00;0,00\n5003;2;-0,5;abc;R$ 10,00\n",
+        "day2.csv": "Store Code;Sale Code;Billed Amount;Commission;Discount\n5003;3;12.50;;\"\"\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    out = load_salon_export(spark, folder, f"{scratch}/raw")
+    assert out.columns == ["store_code", "sale_code", "billed_amount", "commission", "discount"]
+    got = sorted((r.sale_code, r.billed_amount, r.commission, r.discount) for r in out.collect())
+    assert got == [("1", Decimal("1234.56"), Decimal("10.00"), Decimal("0.00")),
+                   ("1", Decimal("1234.56"), Decimal("10.00"), Decimal("0.00")),
+                   ("2", Decimal("-0.50"), None, None),
+                   ("3", Decimal("1250.00"), None, None)]
