@@ -58,8 +58,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["order"] == k)).cast("long").alias(name)
-              for k, name in enumerate(("n_assign", "n_access", "n_hex"))]
+    def count(order: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["order"] == order)).cast("long")
+
+    counts = [count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex")]
     base = joined(F.filter("secrets", lambda s: s["order"] < 3))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 

@@ -29,19 +29,19 @@ WINDOW = 8
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SPACE), "")
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
 
 
-def _grams(hashes: Column) -> Column:
-    """Buckets of all words and of all pairs of neighbours."""
-    single = F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(hashes, lambda h, i: F.pmod(F.xxhash64(h, F.get(hashes, i + 1)), F.lit(BUCKETS)).cast("int"))
-    return F.concat(single, F.slice(pairs, 1, F.greatest(F.size(pairs) - 1, F.lit(0))))
+def _joined(hashes: str, step: int) -> Column:
+    """Each hash joined with the one ``step`` further on; the last ones stay single."""
+    return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
 
-def _with_hashes(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_words`` hashes, computed once per row."""
-    return docs.withColumn("_hashes", F.transform(_words(F.coalesce(F.col(text_col), F.lit(""))), lambda w: F.xxhash64(w)))
+def _with_hashes(docs: DataFrame) -> DataFrame:
+    """Replace ``_words`` by the hashes of all words (``_one``) and of each with its next (``_two``)."""
+    docs = docs.withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w))).drop("_words")
+    return docs.withColumn("_two", _joined("_one", 1))
 
 
 def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -52,10 +52,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     most ``target_rows`` are used.  Without any the weights are 0.
     """
     target = bounded_sample(trusted.select(F.col(id_col).alias("_id")).dropna().distinct(), target_rows, "_id")
-    marked = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(
+    marked = docs.select(F.col(id_col).alias("_doc"), _words(F.col(text_col)).alias("_words")).join(
         target, F.col("_doc") == F.col("_id"), "left")
-    counts = _with_hashes(marked, "_text").select("_id", F.explode(_grams(F.col("_hashes"))).alias("bucket")) \
-        .groupBy("bucket").agg(F.count("*").alias("n"), F.count("_id").alias("target")).collect()
+    counts = _with_hashes(marked).select("_id", F.explode(F.concat("_one", "_two")).alias("gram")) \
+        .groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"), F.count("_id").alias("target")).collect()
     total, chosen = sum(r["n"] for r in counts), sum(r["target"] for r in counts)
     weights = [0.0] * BUCKETS
     if chosen:
@@ -67,22 +67,21 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
-    """Replace ``_hashes`` by ``n_repeat_words``: the words inside windows that occur twice or more in the text."""
-    size = F.size("_hashes")
-    docs = docs.withColumn("_windows", F.when(size > WINDOW, F.transform(
-        F.sequence(F.lit(1), size - WINDOW + 1), lambda i: F.xxhash64(F.slice("_hashes", i, WINDOW)))))
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    """Replace ``_two`` by ``n_repeat_words``: the words inside 8-word windows that occur twice or more in the text."""
+    docs = docs.withColumn("_four", _joined("_two", 2)).drop("_two")
+    docs = docs.withColumn("_eight", F.slice(_joined("_four", 4), 1, F.greatest(F.size("_four") - (WINDOW - 1), F.lit(0)))).drop("_four")
+    # Only texts in which a window repeats need the places of the windows.
+    repeats = F.size(F.array_distinct("_eight")) < F.size("_eight")
     docs = docs.withColumn("_sorted", F.when(repeats, F.sort_array(
-        F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+        F.transform("_eight", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("_eight")
     here = F.col("_sorted")
     docs = docs.withColumn("_starts", F.sort_array(F.transform(
         F.filter(here, lambda x, k: F.coalesce(x["h"] == F.get(here, k + 1)["h"], F.lit(False))
-                 | F.coalesce(x["h"] == F.get(here, F.when(k > 0, k - 1))["h"], F.lit(False))), lambda x: x["i"])))
+                 | F.coalesce(x["h"] == F.get(here, k - 1)["h"], F.lit(False))), lambda x: x["i"]))).drop("_sorted")
     starts = F.col("_starts")
     covered = F.aggregate(F.transform(starts, lambda s, k: F.least(F.coalesce(F.get(starts, k + 1) - s, F.lit(WINDOW)), F.lit(WINDOW))),
                           F.lit(0).cast("long"), lambda total, n: total + n)
-    return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))) \
-        .drop("_windows", "_sorted", "_starts")
+    return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_starts")
 
 
 def apply_rules(docs: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text",
@@ -102,16 +101,20 @@ def apply_rules(docs: DataFrame, weights: list[float], id_col: str = "doc_id", t
     """
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = _with_hashes(docs.select(F.col(id_col).alias("doc_id"), text.alias("_text")), "_text")
-    docs = docs.withColumn("_lines", F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
+    docs = docs.select(F.col(id_col).alias("doc_id"), _words(text).alias("_words"), F.split(text, "\n").alias("_lines"),
+                       F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"))
+    worded = F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     docs = docs.select(
-        "doc_id", "_hashes", F.size("_hashes").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("_text", SPACE, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("_text", SYMBOLS, "")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"))
-    grams = _grams(F.col("_hashes"))
-    docs = docs.withColumn("score", F.when(F.col("n_words") > 0, F.aggregate(
-        grams, F.lit(0.0), lambda total, b: total + F.get(table, b)) / (2 * F.col("n_words") - 1)))
+        "doc_id", "_words", "n_symbols", F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.when(F.size(F.array_distinct("_lines")) < F.size("_lines"), F.size(worded) - F.size(F.array_distinct(worded)))
+        .otherwise(0).cast("long").alias("n_dup_lines"))
+    docs = _with_hashes(docs)
+
+    def total(hashes: str) -> Column:
+        return F.aggregate(hashes, F.lit(0.0), lambda sum, h: sum + F.get(table, F.pmod(h, F.lit(BUCKETS)).cast("int")))
+
+    docs = docs.withColumn("score", F.when(F.col("n_words") > 0, (total("_one") + total("_two")) / (2 * F.col("n_words")))).drop("_one")
     docs = _repeated_words(docs)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
