@@ -22,7 +22,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 BUCKETS = 10_000
 #: Documents whose mean log ratio is lower are rejected.
-MIN_SCORE = -0.5
+MIN_SCORE = -0.1
 #: At most so many trusted documents give the target's counts.
 TARGET_ROWS = 20_000
 WINDOW = 8

@@ -129,7 +129,7 @@ def _dot(weights: np.ndarray, lists: list[np.ndarray]) -> np.ndarray:
 
 
 def fit_weights(known: np.ndarray, own: list[list[int]], swapped: list[list[int] | None], labels: np.ndarray,
-                fairness: float = 4.0, ridge: float = 1e-4, rounds: int = 300, rate: float = 0.1) -> ToxicityModel:
+                fairness: float = 4.0, ridge: float = 2e-5, rounds: int = 500, rate: float = 0.1) -> ToxicityModel:
     """Logistic regression over lists of present features, by Adam, that penalises score changes under swaps.
 
     Without documents of both labels the score is the share of toxic ones, or 0 without any document.
