@@ -11,10 +11,9 @@ from tillbook.operators.filters import trailing_start
 def test_lookup_keeps_unmatched_and_null_keys(spark):
     fact = spark.createDataFrame([("a", 1), (None, 2), ("z", 3), (None, 4)], "k string, v int")
     dim = spark.createDataFrame([("a", "A"), ("b", "B")], "k string, name string")
-    for limit in (10**9, 0):
-        got = sorted((r.v, r.name) for r in lookup(fact, dim, "k", max_broadcast_bytes=limit).collect())
-        assert got == [(1, "A"), (2, None), (3, None), (4, None)]
-    inner = lookup(fact, dim, "k", how="inner", max_broadcast_bytes=0).collect()
+    got = sorted((r.v, r.name) for r in lookup(fact, dim, "k").collect())
+    assert got == [(1, "A"), (2, None), (3, None), (4, None)]
+    inner = lookup(fact, dim, "k", how="inner").collect()
     assert [(r.v, r.name) for r in inner] == [(1, "A")]
 
 
@@ -25,7 +24,7 @@ def test_lookup_shuffle_path_spreads_null_keys(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = lookup(fact, dim, "k", max_broadcast_bytes=0)
+        out = lookup(fact, dim, "k")
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "xxhash64" in plan
         per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
@@ -84,7 +83,7 @@ def test_lookup_spread_splits_a_hot_key(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = lookup(fact, dim, "k", max_broadcast_bytes=0, spread=8)
+        out = lookup(fact, dim, "k", spread=8)
         assert out.count() == 3000
         assert out.filter(F.col("name") == "H").count() == 1000
         assert out.filter(F.col("name") == "one").count() == 1

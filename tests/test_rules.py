@@ -105,7 +105,7 @@ def test_contact_flags(spark):
 def test_calendar_flags_follow_as_of(spark):
     cfg = RetailConfig(as_of=dt.date(2025, 1, 7))
     df = spark.createDataFrame([(dt.date(2024, 1, 7),), (dt.date(2024, 1, 6),), (dt.date(2024, 1, 8),)], "date date")
-    got = {r["date"]: r for r in calendar_attributes(df, cfg).collect()}
+    got = {r["date"]: r for r in df.select("date", *(c.alias(n) for n, c in calendar_attributes("date", cfg).items())).collect()}
     r = got[dt.date(2024, 1, 7)]
     assert (r.weekday, r.prior_year_date, r.ytd, r.ytt) == (7, dt.date(2023, 1, 8), False, True)
     assert (got[dt.date(2024, 1, 6)].ytd, got[dt.date(2024, 1, 8)].ytt) == (True, False)

@@ -17,6 +17,7 @@ from tillbook.sources import (
     write_csv_snapshot,
     write_table,
 )
+from tillbook.plans.loads import load_full, load_keyed
 from tillbook.sources.sinks import read_raw
 
 L = dt.datetime(2025, 1, 1)
@@ -109,14 +110,35 @@ def test_sql_transform(spark):
         sql_transform(spark, "  ", t=df)
 
 
-def test_stage_makes_a_small_aggregate_look_small(spark, scratch):
-    from tillbook.operators.sizing import estimated_bytes
-    from tillbook.sources import write_stage
-    big = spark.range(0, 200000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    agg = big.groupBy("k").agg(F.sum("v").alias("s"))
-    staged = write_stage(agg, f"{scratch}/stage")
-    assert sorted(tuple(r) for r in staged.collect()) == sorted(tuple(r) for r in agg.collect())
-    assert estimated_bytes(staged) < 100000
+def test_overwrite_loses_nothing(spark, scratch):
+    target = f"{scratch}/t"
+    write_table(spark.createDataFrame([(1, "a")], "v int, k string"), target, "overwrite")
+    with pytest.raises(ValueError):
+        write_table(spark.createDataFrame([(1, "a", 2)], "v int, k string, new int"), target, "overwrite")
+    with pytest.raises(Exception, match="cannot hold x9"):
+        write_table(spark.createDataFrame([("x9", "a")], "v string, k string"), target, "append")
+
+
+def test_two_loads_into_one_target(spark, scratch):
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "code string, extra int")
+    second = spark.createDataFrame([("b", 3)], "code string, extra int")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for load in (lambda df, at: load_full(df, f"{scratch}/full", at),
+                     lambda df, at: load_keyed(df, f"{scratch}/keyed", ["code"], ["extra"], at)):
+            assert load(first.limit(0), L).count() == 0
+            assert load(first, L).count() == 2
+            # another year of loading leaves nothing of the year before
+            assert [tuple(r) for r in load(second, L.replace(year=2026)).collect()] == [("b", 3, L.replace(year=2026))]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_an_export_of_several_files_is_read_whole(spark, scratch):
+    # Made-up cells, one with a line break.
+    df = spark.createDataFrame([(i, f"a\nb{i}") for i in range(35)], "n int, name string").repartition(5)
+    write_csv_snapshot(df, f"{scratch}/x", "register", dt.date(2025, 1, 1))
+    assert sorted(read_latest_csv(spark, f"{scratch}/x", df.schema, source_col=None).collect()) == sorted(df.collect())
 
 
 def test_salon_export_loader_parses_money_and_keeps_repeats(spark, scratch):
@@ -127,7 +149,7 @@ def test_salon_export_loader_parses_money_and_keeps_repeats(spark, scratch):
     files = {
         "day1.csv": "Store Code;Sale Code;Billed Amount;Commission;Discount\n"
                     "5001;1;1.234,56;10,00;0,00\n5001;1;1.234,56;10,00;0,00\n5003;2;-0,5;abc;R$ 10,00\n",
-        "day2.csv": "Store Code;Sale Code;Billed Amount;Commission;Discount\n5003;3;12.50;;\"\"\n",
+        "day2.csv": "Store Code;Sale Code;Billed Amount;Commission;Discount\n5003;\"3\nb\";12.50;;\"\"\n",
     }
     for name, text in files.items():
         with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
@@ -138,4 +160,4 @@ def test_salon_export_loader_parses_money_and_keeps_repeats(spark, scratch):
     assert got == [("1", Decimal("1234.56"), Decimal("10.00"), Decimal("0.00")),
                    ("1", Decimal("1234.56"), Decimal("10.00"), Decimal("0.00")),
                    ("2", Decimal("-0.50"), None, None),
-                   ("3", Decimal("1250.00"), None, None)]
+                   ("3\nb", Decimal("1250.00"), None, None)]

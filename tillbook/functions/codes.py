@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r\u00a0"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def normalize_code(c: str | Column, both_ends: bool = False) -> Column:
-    """Upper-case a code and drop trailing spaces (both ends for stock codes)."""
+    """Upper-case a code and drop trailing white space (both ends for stock codes)."""
     c = _col(c)
-    return F.upper(F.trim(c) if both_ends else F.rtrim(c))
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)) if both_ends else F.rtrim(c, F.lit(WHITE_SPACE)))
 
 
 def strip_hash(c: str | Column) -> Column:

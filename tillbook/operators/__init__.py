@@ -10,14 +10,11 @@ from tillbook.operators.joins import (
     with_group_share,
 )
 from tillbook.operators.sets import stack, stack_slices, union_distinct
-from tillbook.operators.sizing import broadcast_if_small, estimated_bytes
 from tillbook.operators.windows import latest_per_key
 
 __all__ = [
-    "broadcast_if_small",
     "clean_headers",
     "conform",
-    "estimated_bytes",
     "fill_defaults",
     "filter_period",
     "filter_trailing",

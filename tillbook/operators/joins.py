@@ -1,4 +1,4 @@
-"""Joins: size-checked dimension lookups, ticket-line matching and group shares."""
+"""Joins: dimension lookups, ticket-line matching and group shares."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
-from tillbook.operators.sizing import DEFAULT_BROADCAST_BYTES, is_small
-
 # Rows whose lookup key is NULL can never match; when the join shuffles they
 # are spread over this many hash buckets instead of landing in one task.
 NULL_KEY_BUCKETS = 256
@@ -36,8 +34,7 @@ def _pairs(on: str | Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str, str],
-           cols: Sequence[str] | Mapping[str, str] | None = None, how: str = "left",
-           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, spread: int = 1) -> DataFrame:
+           cols: Sequence[str] | Mapping[str, str] | None = None, how: str = "left", spread: int = 1) -> DataFrame:
     """Attach attributes of ``dim`` to ``df`` by equal keys.
 
     ``on`` names the key columns, or maps ``df`` columns to ``dim`` columns.
@@ -45,16 +42,14 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
     non-key columns.  ``how='left'`` keeps unmatched rows, ``'inner'`` keeps
     only matches.  ``dim`` should hold one row per key; otherwise rows repeat.
 
-    Plan: when Catalyst's size estimate proves ``dim`` small it is broadcast
-    and ``df`` is never shuffled.  Otherwise both sides shuffle on the key;
-    rows of a left join whose key is NULL get a salted key spread over
-    ``NULL_KEY_BUCKETS`` partitions, and a guard keeps them from matching, so
-    a NULL-heavy key (header rows have no product) cannot pile into one task.
-    With ``spread`` above 1, a shuffled join also splits hot non-NULL keys:
-    each ``df`` row takes one of ``spread`` salts from a hash of its columns
-    and every ``dim`` row is repeated once per salt, so a key holding a third
-    of the rows is worked on by ``spread`` tasks.  The dimension is shuffled
-    ``spread`` times over, so use it for keys known to be hot.
+    The join carries no hint: Spark broadcasts ``dim`` when its files, or its
+    size measured while running, are small enough, and shuffles otherwise.
+    So that a shuffle stays even, rows of a left join whose key is NULL take a
+    salted key spread over ``NULL_KEY_BUCKETS`` values, and a guard keeps them
+    from matching.  ``spread`` above 1 also splits hot keys: each ``df`` row
+    takes one of ``spread`` salts from a hash of its columns and every ``dim``
+    row is repeated once per salt, so a key holding a third of the rows is
+    worked on by ``spread`` tasks.
     """
     pairs = _pairs(on)
     if cols is None:
@@ -66,31 +61,23 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
         *[F.col(r).alias(t) for (_, r), t in zip(pairs, tmp_keys)],
         *[F.col(src).alias(dst) for src, dst in out_names.items()],
     )
-    small = is_small(right, max_broadcast_bytes)
-    left = df
-    if small:
-        right = F.broadcast(right)
-        cond = [F.col(l) == F.col(t) for (l, _), t in zip(pairs, tmp_keys)]
-        joined = left.join(right, cond, how)
-    elif how == "left" and all(_salt_of(df.schema[l].dataType, F.lit(0)) is not None for l, _ in pairs):
-        key_cols = {l for l, _ in pairs}
-        spread_cols = [c for c in df.columns if c not in key_cols][:SALT_COLUMNS] or list(key_cols)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(NULL_KEY_BUCKETS))
-        salted = [f"__sk{i}" for i in range(len(pairs))]
-        left = df.withColumns({
-            s: F.coalesce(F.col(l), _salt_of(df.schema[l].dataType, salt)) for (l, _), s in zip(pairs, salted)})
-        cond = [F.col(s) == F.col(t) for s, t in zip(salted, tmp_keys)]
-        cond += [F.col(l).isNotNull() for l, _ in pairs]
-        if spread > 1:
-            left = left.withColumn("__ls", F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread)))
-            right = right.withColumn("__rs", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
-            cond.append(F.col("__ls") == F.col("__rs"))
-            salted += ["__ls", "__rs"]
-        joined = left.join(right, cond, how).drop(*salted)
-    else:
+    if how != "left" or any(_salt_of(df.schema[l].dataType, F.lit(0)) is None for l, _ in pairs):
         cond = [F.col(l) == F.col(t) for (l, _), t in zip(pairs, tmp_keys)]
-        joined = left.join(right, cond, how)
-    return joined.drop(*tmp_keys)
+        return df.join(right, cond, how).drop(*tmp_keys)
+    key_cols = {l for l, _ in pairs}
+    spread_cols = [c for c in df.columns if c not in key_cols][:SALT_COLUMNS] or list(key_cols)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(NULL_KEY_BUCKETS))
+    salted = [f"__sk{i}" for i in range(len(pairs))]
+    left = df.withColumns({
+        s: F.coalesce(F.col(l), _salt_of(df.schema[l].dataType, salt)) for (l, _), s in zip(pairs, salted)})
+    cond = [F.col(s) == F.col(t) for s, t in zip(salted, tmp_keys)]
+    cond += [F.col(l).isNotNull() for l, _ in pairs]
+    if spread > 1:
+        left = left.withColumn("__ls", F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread)))
+        right = right.withColumn("__rs", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
+        cond.append(F.col("__ls") == F.col("__rs"))
+        salted += ["__ls", "__rs"]
+    return left.join(right, cond, how).drop(*salted, *tmp_keys)
 
 
 def map_codes(df: DataFrame, crosswalk: DataFrame, src: str, dst: str, out: str,
@@ -98,8 +85,7 @@ def map_codes(df: DataFrame, crosswalk: DataFrame, src: str, dst: str, out: str,
     """Translate ``code`` (default the column ``out``) through ``crosswalk[src] -> crosswalk[dst]``.
 
     Unmapped codes give NULL; a code listed twice maps to its smallest
-    target.  The crosswalk is a small register, broadcast when its size
-    estimate allows.
+    target.
     """
     code = F.col(out) if code is None else (F.col(code) if isinstance(code, str) else code)
     key = "__code"
@@ -145,14 +131,14 @@ def with_group_share(df: DataFrame, keys: Sequence[str], value: str, total: str
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple], spread: Mapping[str, int] | None = None) -> DataFrame:
-    """Chain left lookups.  Each entry is ``(dim, on, prefix)``; ``spread`` maps a prefix to its salt count.
+    """Chain left lookups.  Each entry is ``(dim, on, prefix)``, then a salt count if need be; ``spread`` maps prefixes to theirs.
 
     Attribute columns of a dimension are renamed ``<prefix><name>`` (or
     ``<prefix>dim_<name>`` when that is taken) so that names never clash; a later entry may key on an attribute an earlier one
     added (a product's supplier, for instance).
     """
     out = fact
-    for dim, on, prefix in dims:
+    for dim, on, prefix, *salts in dims:
         pairs = _pairs(on)
         right_keys = {r for _, r in pairs}
         taken = set(out.columns)
@@ -162,5 +148,5 @@ def star_join(fact: DataFrame, dims: Sequence[tuple], spread: Mapping[str, int]
                 continue
             name = f"{prefix}{c}"
             attrs[c] = name if name not in taken else f"{prefix}dim_{c}"
-        out = lookup(out, dim, dict(pairs), attrs, spread=(spread or {}).get(prefix, 1))
+        out = lookup(out, dim, dict(pairs), attrs, spread=salts[0] if salts else (spread or {}).get(prefix, 1))
     return out

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
 from tillbook.functions import iso_weekday
 
 
-def calendar_attributes(dates: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Year, month, day, weekday (1 Monday to 7 Sunday), prior-year date and year-to-date flags.
+def calendar_attributes(date: str, cfg: RetailConfig = DEFAULT) -> dict[str, Column]:
+    """Year, month, day, weekday (1 Monday to 7 Sunday), prior-year date and year-to-date flags of a date column.
 
     The prior-year date is 364 days earlier, which keeps the weekday.  ``ytd``
     is true when (month, day) is before ``as_of``'s and ``ytt`` also on it;
     both ignore the year, so years compare over the same span.
     """
-    md = F.month("date") * 100 + F.dayofmonth("date")
+    md = F.month(date) * 100 + F.dayofmonth(date)
     as_of_md = cfg.as_of.month * 100 + cfg.as_of.day
-    return dates.select(
-        "date", F.year("date").alias("year"), F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"), iso_weekday("date").alias("weekday"),
-        F.date_sub("date", 364).alias("prior_year_date"),
-        (md < as_of_md).alias("ytd"), (md <= as_of_md).alias("ytt"))
+    return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date), "weekday": iso_weekday(date),
+            "prior_year_date": F.date_sub(date, 364), "ytd": md < as_of_md, "ytt": md <= as_of_md}
 
 
 def sales_calendar(sale_times: list[DataFrame], cfg: RetailConfig = DEFAULT) -> DataFrame:
@@ -38,7 +35,8 @@ def sales_calendar(sale_times: list[DataFrame], cfg: RetailConfig = DEFAULT) ->
     dates = frames[0]
     for f in frames[1:]:
         dates = dates.unionByName(f)
-    return calendar_attributes(dates.filter(F.col("date").isNotNull()).distinct(), cfg)
+    dates = dates.filter(F.col("date").isNotNull()).distinct()
+    return dates.select("date", *(c.alias(name) for name, c in calendar_attributes("date", cfg).items()))
 
 
 def finance_calendar(budget: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ from tillbook.sources import write_stage
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
-from tillbook.operators.sizing import is_small
 from tillbook.plans.sales import retail_sales
 from tillbook.sources import read_tables
+from tillbook.sources.tables import table_path
 
 
 # Tables already scanned by the running job, so that a job whose models share
@@ -47,12 +47,12 @@ _SCANS: ContextVar[dict | None] = ContextVar("tillbook_scans", default=None)
 def job(fn):
     """Run a job with its own table cache; nested jobs share the caller's."""
     @functools.wraps(fn)
-    def run(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    def run(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT, **options) -> DataFrame:
         if _SCANS.get() is not None:
-            return fn(spark, data_dir, cfg)
+            return fn(spark, data_dir, cfg, **options)
         token = _SCANS.set({})
         try:
-            return fn(spark, data_dir, cfg)
+            return fn(spark, data_dir, cfg, **options)
         finally:
             _SCANS.reset(token)
     return run
@@ -68,21 +68,6 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: cache[(data_dir, n)] for n in names}
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate derived from a large input to this run's stage folder.
-
-    Views join such dimensions to the whole fact.  Catalyst sizes an
-    aggregate by its input, so a small dimension built from a large fact
-    looks large and the fact would be shuffled for it.  Read back from its
-    files, the dimension's true size is known and the lookup broadcasts it
-    when it is small.  When the estimate already proves it small, nothing is
-    written.
-    """
-    if is_small(df):
-        return df
-    return write_stage(df, f"{run_folder(spark, 'stage')}/{name}")
-
-
 def _sales(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     return retail_sales(_t(spark, data_dir, "tickets")["tickets"], cfg)
 
@@ -129,7 +114,7 @@ def archive_slice_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig =
 
 def _retail_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     t = _t(spark, data_dir, "tickets", "ticket_lines", "ticket_returns")
-    return ledger.build_retail_ledger(t["tickets"], t["ticket_lines"], t["ticket_returns"], cfg)
+    return ledger.retail_ledger(t["tickets"], t["ticket_lines"], t["ticket_returns"], cfg)
 
 
 @job
@@ -460,10 +445,12 @@ def dc_cost_allocation(spark: SparkSession, data_dir: str, cfg: RetailConfig = D
                                       actual_expenses(spark, data_dir, cfg), cfg).drop("month_revenue")
 
 
-def _pnl(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
-    # Revenue feeds both the revenue entries and the allocation; staging it
-    # computes the fact aggregation once.
-    revenue = _stage(spark, _revenue(spark, data_dir, cfg), "actual_revenue")
+def _staged_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
+    """Monthly revenue, written down: several parts of the P&L read it, and the facts are aggregated once."""
+    return write_stage(_revenue(spark, data_dir, cfg), f"{run_folder(spark, 'stage')}/actual_revenue")
+
+
+def _pnl(spark: SparkSession, data_dir: str, cfg: RetailConfig, revenue: DataFrame) -> DataFrame:
     expenses = actual_expenses(spark, data_dir, cfg)
     allocation = finance.dc_cost_allocation(revenue, expenses, cfg)
     return finance.pnl_ledger(expenses, revenue, allocation, cfg)
@@ -472,14 +459,17 @@ def _pnl(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
 @job
 def pnl_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The signed profit-and-loss ledger."""
-    return _pnl(spark, data_dir, cfg)
+    return _pnl(spark, data_dir, cfg, _staged_revenue(spark, data_dir, cfg))
 
 
 @job
 def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """P&L entries with group, P&L levels and finance month."""
-    months = _stage(spark, calendar.finance_calendar(_budget(spark, data_dir, cfg)), "finance_calendar")
-    return finance.pnl_by_hierarchy(_pnl(spark, data_dir, cfg), _accounts(spark, data_dir), months)
+    revenue, accounts = _staged_revenue(spark, data_dir, cfg), _accounts(spark, data_dir)
+    # The budget has a row for each month with revenue, so its months follow from the same table.
+    budget = finance.expense_budget(revenue.select("month", "store_code", F.col("revenue").alias("base")),
+                                    finance.budget_rates(accounts))
+    return finance.pnl_by_hierarchy(_pnl(spark, data_dir, cfg, revenue), accounts, calendar.finance_calendar(budget))
 
 
 # Reporting views --------------------------------------------------------------
@@ -487,21 +477,21 @@ def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 @job
 def sales_by_customer(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with customer and store attributes."""
-    customers_ = _stage(spark, _customer_dim(spark, data_dir, cfg), "customer_dim")
+    customers_ = _customer_dim(spark, data_dir, cfg)
     return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), customers_, _store_dim(spark, data_dir, cfg))
 
 
 @job
 def sales_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with product and store attributes."""
-    products_ = _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim")
+    products_ = _product_dim(spark, data_dir, cfg)
     return views.sales_by_product(_sales_fact(spark, data_dir, cfg), products_, _store_dim(spark, data_dir, cfg))
 
 
 @job
 def sales_by_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with seller and store attributes."""
-    sellers = _stage(spark, _seller_dim(spark, data_dir, cfg), "seller_dim")
+    sellers = _seller_dim(spark, data_dir, cfg)
     return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), sellers, _store_dim(spark, data_dir, cfg))
 
 
@@ -509,8 +499,7 @@ def sales_by_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFA
 def sales_by_date_supplier(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with calendar, store, product and supplier attributes."""
     return views.sales_by_date_supplier(
-        _sales_fact(spark, data_dir, cfg), _stage(spark, _sales_calendar(spark, data_dir, cfg), "calendar"),
-        _store_dim(spark, data_dir, cfg), _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim"),
+        _sales_fact(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
         _supplier_dim(spark, data_dir, cfg))
 
 
@@ -519,77 +508,87 @@ def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     """Sales rows with calendar, store, product, supplier, stock per warehouse and warehouse."""
     positions = _positions(spark, data_dir, cfg)
     return views.sales_with_stock(
-        _sales_fact(spark, data_dir, cfg), _stage(spark, _sales_calendar(spark, data_dir, cfg), "calendar"),
-        _store_dim(spark, data_dir, cfg), _stage(spark, _product_dim(spark, data_dir, cfg), "product_dim"),
+        _sales_fact(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
         _supplier_dim(spark, data_dir, cfg), stock.current_stock(positions, cfg),
-        _stage(spark, stock.warehouse_dim(positions, None, cfg), "warehouse_dim"))
+        stock.warehouse_dim(positions, None, cfg))
 
 
 # Raw-layer loads ----------------------------------------------------------------
 
-def _load_full(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig) -> DataFrame:
-    snapshot = _t(spark, data_dir, name)[name]
-    return loads.load_full(snapshot, f"{run_folder(spark, 'raw')}/{name}", cfg.load_time)
+# A load replaces or merges the raw table at ``target``; without one it makes a new table in the run's folder.
+
+def _load_full(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig, target: str | None) -> DataFrame:
+    snapshot = spark.read.parquet(table_path(data_dir, name))
+    return loads.load_full(snapshot, target or f"{run_folder(spark, 'raw')}/{name}", cfg.load_time)
 
 
 @job
-def load_tickets(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Load the ticket header snapshot into a new raw table."""
-    return _load_full(spark, data_dir, "tickets", cfg)
+def load_tickets(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Load the ticket header snapshot into the raw layer."""
+    return _load_full(spark, data_dir, "tickets", cfg, target)
 
 
 @job
-def load_ticket_lines(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Load the sold-line snapshot into a new raw table."""
-    return _load_full(spark, data_dir, "ticket_lines", cfg)
+def load_ticket_lines(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Load the sold-line snapshot into the raw layer."""
+    return _load_full(spark, data_dir, "ticket_lines", cfg, target)
 
 
 @job
-def load_ticket_returns(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Load the returned-line snapshot into a new raw table."""
-    return _load_full(spark, data_dir, "ticket_returns", cfg)
+def load_ticket_returns(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Load the returned-line snapshot into the raw layer."""
+    return _load_full(spark, data_dir, "ticket_returns", cfg, target)
 
 
 @job
-def load_card_payments(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Load the payment snapshot into a new raw table."""
-    return _load_full(spark, data_dir, "card_payments", cfg)
+def load_card_payments(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Load the payment snapshot into the raw layer."""
+    return _load_full(spark, data_dir, "card_payments", cfg, target)
 
 
 @job
-def load_payables(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Load the supplier invoice snapshot into a new raw table."""
-    return _load_full(spark, data_dir, "payables", cfg)
+def load_payables(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Load the supplier invoice snapshot into the raw layer."""
+    return _load_full(spark, data_dir, "payables", cfg, target)
 
 
-def _load_keyed(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig) -> DataFrame:
+def _load_keyed(spark: SparkSession, data_dir: str, name: str, cfg: RetailConfig, target: str | None) -> DataFrame:
     keys, order = loads.KEYED_SNAPSHOTS[name]
-    snapshot = _t(spark, data_dir, name)[name]
-    return loads.load_keyed(snapshot, f"{run_folder(spark, 'raw')}/{name}", keys, order, cfg.load_time)
+    snapshot = spark.read.parquet(table_path(data_dir, name))
+    return loads.load_keyed(snapshot, target or f"{run_folder(spark, 'raw')}/{name}", keys, order, cfg.load_time)
 
 
 @job
-def load_shoppers(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Merge the customer register snapshot, keyed by code, into a raw table."""
-    return _load_keyed(spark, data_dir, "shoppers", cfg)
+def load_shoppers(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Merge the customer register snapshot, keyed by code, into the raw layer."""
+    return _load_keyed(spark, data_dir, "shoppers", cfg, target)
 
 
 @job
-def load_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Merge the product master snapshot, keyed by code, into a raw table."""
-    return _load_keyed(spark, data_dir, "products", cfg)
+def load_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Merge the product master snapshot, keyed by code, into the raw layer."""
+    return _load_keyed(spark, data_dir, "products", cfg, target)
 
 
 @job
-def load_stock_levels(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Merge the stock snapshot, keyed by store, product and warehouse, into a raw table."""
-    return _load_keyed(spark, data_dir, "stock_levels", cfg)
+def load_stock_levels(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Merge the stock snapshot, keyed by store, product and warehouse, into the raw layer."""
+    return _load_keyed(spark, data_dir, "stock_levels", cfg, target)
 
 
 @job
-def load_inventory_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Merge the inventory classification snapshot, keyed by all four columns, into a raw table."""
-    return _load_keyed(spark, data_dir, "inventory_counts", cfg)
+def load_inventory_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                 target: str | None = None) -> DataFrame:
+    """Merge the inventory classification snapshot, keyed by all four columns, into the raw layer."""
+    return _load_keyed(spark, data_dir, "inventory_counts", cfg, target)
 
 
 @job
@@ -607,12 +606,17 @@ def publish_inventory_copy(spark: SparkSession, data_dir: str, cfg: RetailConfig
 
 
 @job
-def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Stream the ticket headers of the folder into the monthly revenue result table."""
-    schema = input_schema("tickets")
-    work = run_folder(spark, "stream")
-    return run_monthly_revenue(spark, data_dir, schema, f"{work}/checkpoint", f"{work}/result",
-                               file_glob="tickets.parquet", cfg=cfg)
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT,
+                              work: str | None = None) -> DataFrame:
+    """Stream the ticket headers of the folder into the monthly revenue result table.
+
+    ``work`` holds the progress and the result; called again with the same
+    one, the job goes on where it stopped.  Without it the job starts anew.
+    """
+    work = work or run_folder(spark, "stream")
+    # The braces make the path a pattern, which reads the table as one file or as a folder of files.
+    return run_monthly_revenue(spark, f"{data_dir.rstrip('/')}/{{tickets.parquet}}", input_schema("tickets"),
+                               f"{work}/checkpoint", f"{work}/result", cfg=cfg)
 
 
 # Added reports --------------------------------------------------------------------
@@ -620,16 +624,16 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str, cfg: RetailCon
 @job
 def store_month_kpis(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Tickets, revenue, items sold, average ticket and items per ticket per store and month."""
-    return reports.store_month_kpis(_retail_ledger(spark, data_dir, cfg))
+    return reports.store_month_kpis(_sales(spark, data_dir, cfg), _t(spark, data_dir, "ticket_lines")["ticket_lines"], cfg)
 
 
 @job
 def payment_type_mix(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Payment amount and share per store, month and payment type."""
-    return reports.payment_type_mix(retail_payments_summary(spark, data_dir, cfg))
+    return reports.payment_type_mix(_t(spark, data_dir, "card_payments")["card_payments"], cfg)
 
 
 @job
 def seller_monthly_sales(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Tickets and revenue per seller (retail or salon) and month."""
-    return reports.seller_monthly_sales(_sales(spark, data_dir, cfg), _service_ledger(spark, data_dir, cfg), cfg)
+    return reports.seller_monthly_sales(_sales(spark, data_dir, cfg), _t(spark, data_dir, "service_tickets")["service_tickets"], cfg)

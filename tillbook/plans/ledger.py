@@ -11,9 +11,7 @@ item measures at once.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,7 +34,7 @@ from tillbook.functions import (
     strip_hash,
     value_band,
 )
-from tillbook.operators import filter_period, join_lines, map_codes, stack
+from tillbook.operators import filter_period, join_lines, map_codes
 from tillbook.operators.sets import count_slices
 
 MONEY = DecimalType(18, 2)
@@ -70,12 +68,6 @@ ARCHIVE_SLICES = ("headers_2019", "headers_2020", "items_2019", "items_2020_h1",
 
 
 def _zero(c: str) -> Column:
-    return _zero_in(c, id(SparkContext._active_spark_context))
-
-
-@functools.lru_cache(maxsize=256)
-def _zero_in(c: str, context: int) -> Column:
-    # Built once per column and Spark context; a new context builds its own.
     dtype = IntegerType() if c in HEADER_QTY else MONEY
     return F.lit(0).cast(dtype).alias(c)
 
@@ -173,24 +165,6 @@ def archive_slice_counts(archive: DataFrame) -> DataFrame:
     return count_slices(archive.withColumn("slice", label), ARCHIVE_SLICES)
 
 
-def retail_ledger(headers: DataFrame, items: DataFrame, returns: DataFrame, archive: DataFrame,
-                  cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Stack live headers, sold lines, returns and the archive, then add derived columns.
-
-    Adds the hour, net item measures (sold minus returned), the value band of
-    ``net_total``, the month, source-tagged keys, a ``sale_uid`` of sale,
-    store and time, the source and operation labels, a zero discount and
-    ``row_kind``.
-    """
-    rows = stack([
-        headers.withColumn("row_kind", F.lit("header")),
-        items.withColumn("row_kind", F.lit("item")),
-        returns.withColumn("row_kind", F.lit("return")),
-        archive.select(*LEDGER_COLUMNS, "row_kind"),
-    ])
-    return _derive(rows, cfg)
-
-
 def _derive(rows: DataFrame, cfg: RetailConfig) -> DataFrame:
     return rows.select(
         F.lit(cfg.retail_tag).alias("origin"),
@@ -264,7 +238,7 @@ def ledger_line_rows(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns
                              cfg.live_start)
 
 
-def build_retail_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame,
+def retail_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame,
                         cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The whole retail ledger from the three raw ticket tables.
 

@@ -22,7 +22,7 @@ from tillbook.sources import (
     write_csv_snapshot,
     write_table,
 )
-from tillbook.sources.sinks import read_raw
+from tillbook.sources.sinks import read_raw, table_schema, with_load_time
 
 # Money columns of the salon export, written in local notation (1.234,56).
 SALON_MONEY_COLUMNS = ("billed_amount", "commission", "discount")
@@ -40,17 +40,24 @@ KEYED_SNAPSHOTS = {
 }
 
 
+def _loaded(snapshot: DataFrame, target: str, loaded_at: dt.datetime) -> DataFrame:
+    """The raw table, or no rows when an empty snapshot met no earlier table."""
+    if table_schema(snapshot.sparkSession, target) is None:
+        return with_load_time(snapshot.limit(0), loaded_at)
+    return read_raw(snapshot.sparkSession, target)
+
+
 def load_full(snapshot: DataFrame, target: str, loaded_at: dt.datetime) -> DataFrame:
     """Replace the raw table with a keyless snapshot; an empty snapshot leaves the table as it was."""
     load_full_snapshot(snapshot, target, loaded_at)
-    return read_raw(snapshot.sparkSession, target)
+    return _loaded(snapshot, target, loaded_at)
 
 
 def load_keyed(snapshot: DataFrame, target: str, keys: Sequence[str], order: Sequence[str],
                loaded_at: dt.datetime) -> DataFrame:
     """Merge a keyed snapshot into the raw table so that it mirrors the deduplicated snapshot."""
     load_keyed_snapshot(snapshot, target, keys, loaded_at, order)
-    return read_raw(snapshot.sparkSession, target)
+    return _loaded(snapshot, target, loaded_at)
 
 
 def load_salon_export(spark: SparkSession, folder: str, target: str) -> DataFrame:

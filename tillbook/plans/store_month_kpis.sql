@@ -1,24 +1,11 @@
--- Tickets, revenue and items sold per store and month of the retail ledger, with their ratios.
+-- Tickets, revenue and items sold per store and month, with their ratios.
 WITH ledger AS (
     SELECT upper(rtrim(store_code)) AS store_code, CAST(date_trunc('month', sold_at) AS DATE) AS month,
            'header' AS row_kind, CAST(net_amount - return_amount AS DECIMAL(18,2)) AS net_total, NULL AS item_qty
     FROM tickets WHERE sold_at >= TIMESTAMP '2019-01-01 00:00:00'
     UNION ALL
-    SELECT upper(rtrim(t.store_code)), CAST(date_trunc('month', t.sold_at) AS DATE), 'item', NULL,
-           CAST(l.qty AS DECIMAL(18,2))
-    FROM ticket_lines AS l
-    JOIN tickets AS t ON t.store_code = l.store_code AND t.sale_code = l.sale_code
-        AND CAST(t.sold_at AS DATE) = CAST(l.line_at AS DATE)
-    WHERE (CAST(l.line_at AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2025-01-01')
-       OR (l.line_at >= TIMESTAMP '2019-01-01 00:00:00' AND l.line_at < TIMESTAMP '2021-01-01 00:00:00'
-           AND t.sold_at = l.line_at)
-    UNION ALL
-    SELECT upper(rtrim(t.store_code)), CAST(date_trunc('month', t.sold_at) AS DATE), 'return', NULL, NULL
-    FROM ticket_returns AS l
-    JOIN tickets AS t ON t.store_code = l.store_code AND t.sale_code = l.sale_code
-        AND CAST(t.sold_at AS DATE) = CAST(l.line_at AS DATE)
-    WHERE CAST(l.line_at AS DATE) >= DATE '2021-01-01'
-       OR (l.line_at >= TIMESTAMP '2019-01-01 00:00:00' AND t.sold_at = l.line_at)
+    SELECT upper(rtrim(store_code)), CAST(date_trunc('month', line_at) AS DATE), 'item', NULL, CAST(qty AS DECIMAL(18,2))
+    FROM ticket_lines WHERE line_at >= TIMESTAMP '2019-01-01 00:00:00'
 ),
 agg AS (
     SELECT store_code, month,

@@ -3,8 +3,8 @@
 Each view is a chain of left lookups with no filter or aggregate, so every
 fact row appears once (``sales_with_stock`` once per warehouse holding the
 product).  Attribute columns carry a prefix naming their dimension.
-Dimensions whose size estimate is small are broadcast; the others shuffle
-with NULL keys (every header row has no product) spread over many tasks.
+Small dimensions are broadcast; the others shuffle with NULL keys (every
+header row has no product) and hot keys spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import star_join
+from tillbook.plans.calendar import calendar_attributes
 
-# Salt counts for dimensions with hot keys, used when the dimension is too big
-# to broadcast: the walk-in customer and the best-selling products each hold a
-# large share of the sales rows.
-HOT_KEYS = {"customer_": 16, "product_": 16}
+# Salt counts by attribute prefix.  The walk-in customer, a flagship store's
+# sellers, the best-selling products, their suppliers and their stock each hold
+# a large share of the sales rows.
+HOT_KEYS = {"customer_": 16, "seller_": 16, "product_": 16, "supplier_": 16, "stock_": 16}
 
 
 def _fact(fact: DataFrame) -> DataFrame:
@@ -43,23 +44,22 @@ def sales_by_seller(fact: DataFrame, sellers: DataFrame, stores: DataFrame) -> D
 
 
 def _dated(fact: DataFrame) -> DataFrame:
-    # Calendar rows are dates; match on the sale's date, not its timestamp.
-    return _fact(fact).withColumn("sale_date", F.to_date("sold_at"))
+    """The sales rows with the calendar attributes of their own date."""
+    dated = _fact(fact).withColumn("sale_date", F.to_date("sold_at"))
+    return dated.withColumns({f"calendar_{name}": c for name, c in calendar_attributes("sale_date").items()})
 
 
-def sales_by_date_supplier(fact: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame,
-                           suppliers: DataFrame) -> DataFrame:
+def sales_by_date_supplier(fact: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every sales row with calendar attributes, store, product and the product's supplier."""
     return star_join(_dated(fact), [
-        (calendar, {"sale_date": "date"}, "calendar_"),
         (stores, {"store_key": "store_key"}, "store_"),
         (products, {"product_key": "product_key"}, "product_"),
         (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
     ], HOT_KEYS)
 
 
-def sales_with_stock(fact: DataFrame, calendar: DataFrame, stores: DataFrame, products: DataFrame,
-                     suppliers: DataFrame, stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+def sales_with_stock(fact: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
+                     stock: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Each sales row with calendar, store, product, supplier, current stock per warehouse and warehouse.
 
     ``stock`` holds one row per product, store and warehouse, so a sales row
@@ -67,11 +67,10 @@ def sales_with_stock(fact: DataFrame, calendar: DataFrame, stores: DataFrame, pr
     sales are never summed across warehouses.
     """
     return star_join(_dated(fact), [
-        (calendar, {"sale_date": "date"}, "calendar_"),
         (stores, {"store_key": "store_key"}, "store_"),
         (products, {"product_key": "product_key"}, "product_"),
         (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
-        (stock, {"product_key": "product_key", "store_key": "store_key"}, ""),
+        (stock, {"product_key": "product_key", "store_key": "store_key"}, "", HOT_KEYS["stock_"]),
         (warehouses, {"warehouse_code": "warehouse_code"}, ""),
     ], HOT_KEYS)
 

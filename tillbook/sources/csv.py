@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.conform import clean_headers, conform
+from tillbook.sources.sinks import NO_TABLE
 
 TEXT_OPTIONS = {
     "sep": ";",
@@ -26,8 +27,11 @@ TEXT_OPTIONS = {
 }
 # Readers take a NULL only from an unquoted empty cell: a cell written as ""
 # stays an empty string.  The sentinel below never occurs in text exports.
-READ_OPTIONS = {**TEXT_OPTIONS, "nullValue": "\u0000"}
+# A quoted cell can hold line breaks.
+READ_OPTIONS = {**TEXT_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 CSV_GLOB = "*.[cC][sS][vV]"
+#: A part file inside an export folder; the group is the folder.
+PART_FILE = r"(?i)(\.csv)/[^/]*$"
 
 
 def read_csv_folder(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -36,17 +40,20 @@ def read_csv_folder(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
 
 
 def latest_csv_path(spark: SparkSession, folder: str) -> str | None:
-    """Path of the ``.csv`` file (any letter case) that sorts last under ``folder``, or None.
+    """Path of the ``.csv`` export (any letter case) that sorts last under ``folder``, or None.
 
+    An export is one file, or a folder of that name with all its part files.
     Files are listed by a ``binaryFile`` scan that selects only the path, so
     no file content is read; only the one winning path reaches the driver.
     """
     try:
         listing = (spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB)
                    .option("recursiveFileLookup", "true").load(folder).select("path"))
-    except AnalysisException:
-        return None
-    row = listing.agg(F.max("path").alias("path")).first()
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
+    row = listing.agg(F.max(F.regexp_replace("path", PART_FILE, "$1")).alias("path")).first()
     return None if row is None else row["path"]
 
 
@@ -66,7 +73,7 @@ def read_latest_csv(spark: SparkSession, folder: str, schema: StructType | None
     path = latest_csv_path(spark, folder)
     if path is None:
         return None
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     raw = reader.csv(path)
@@ -89,12 +96,12 @@ def write_csv_snapshot(df: DataFrame, folder: str, name: str, as_of: dt.date) ->
     """Write ``df`` as the dated export ``<folder>/<name>_<yyyy-MM-dd>.csv``.
 
     UTF-8, ``;`` separator, a header row, quotes only where a cell needs
-    them, a quote inside a cell doubled, white space kept.  The export is
-    one file, as a spreadsheet download is, so it is meant for register-sized
-    tables.  Writing again for the same day replaces that export.
+    them, a quote inside a cell doubled, white space kept.  The export is a
+    folder with one file per partition, each with the header row.  Writing
+    again for the same day replaces that export.
     """
     path = snapshot_path(folder, name, as_of)
-    (df.coalesce(1).write.mode("overwrite").options(**TEXT_OPTIONS)
+    (df.write.mode("overwrite").options(**TEXT_OPTIONS)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

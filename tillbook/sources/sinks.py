@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillbook.operators.conform import conform
 from tillbook.operators.windows import latest_per_key
 
 LOAD_COL = "loaded_at"
 LOAD_YEAR_COL = "loaded_year"
 WRITE_MODES = ("overwrite", "append", "replace")
+#: What Spark reports for a missing path and for a folder without data.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def with_load_time(df: DataFrame, at: dt.datetime, col: str = LOAD_COL) -> DataFrame:
@@ -33,8 +34,10 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
     """Schema of the table stored at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -64,25 +67,44 @@ def _partitioned(df: DataFrame, partition_by: Sequence[str | Column]) -> tuple[D
     return df, names
 
 
+def fit_schema(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Cast ``df`` by name to exactly these fields, losing nothing.
+
+    A missing or an additional column is an error here, and a value that its
+    type cannot hold is one when the rows are read.
+    """
+    names = [f.name for f in fields]
+    missing, extra = [n for n in names if n not in df.columns], [c for c in df.columns if c not in names]
+    if missing or extra:
+        raise ValueError(f"the data lacks the table's columns {missing} and has others {extra}; use mode 'replace' to change the schema")
+
+    def exact(f: StructField) -> Column:
+        value = F.col(f.name)
+        if df.schema[f.name].dataType == f.dataType:
+            return value
+        cast = value.try_cast(f.dataType)
+        refuse = F.raise_error(F.concat(F.lit(f"column {f.name} cannot hold "), value.cast("string"))).cast(f.dataType)
+        return F.when(value.isNotNull() & cast.isNull(), refuse).otherwise(cast).alias(f.name)
+
+    return df.select(*(exact(f) for f in fields))
+
+
 def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str | Column] = ()) -> None:
     """Write ``df`` to the table at ``path``.
 
-    ``overwrite`` replaces the rows and keeps the table's schema (``df`` is
-    cast to it by name; a missing column is an error); ``append`` adds rows
-    with the same cast; ``replace`` replaces rows and schema.  A missing
+    ``overwrite`` replaces all rows and keeps the table's schema, ``append``
+    adds rows; both take data of exactly the table's columns (see
+    :func:`fit_schema`).  ``replace`` replaces rows and schema.  A missing
     table is created, partitioned by ``partition_by``.  Other modes are errors.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
     existing = table_schema(df.sparkSession, path)
     if existing is not None and mode != "replace":
-        fields = [f for f in existing.fields if f.name != LOAD_YEAR_COL and not f.name.startswith("__part")]
-        missing = [f.name for f in fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"columns {missing} of the table at {path} are missing from the data")
-        df = conform(df, StructType(fields))
+        df = fit_schema(df, [f for f in existing.fields if f.name != LOAD_YEAR_COL and not f.name.startswith("__part")])
     writer_df, names = _partitioned(df, partition_by)
-    writer = writer_df.write.mode("append" if mode == "append" else "overwrite")
+    # Static: partitions that the new rows don't touch go as well.
+    writer = writer_df.write.mode("append" if mode == "append" else "overwrite").option("partitionOverwriteMode", "static")
     if names:
         writer = writer.partitionBy(*names)
     writer.parquet(path)
