@@ -271,7 +271,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes:
     Every document stays, if need be with an empty text; null texts stay null.
     A column that is already named ``count_col`` is replaced.
     """
-    repeats = repeated_lines(docs, max_edits, min_bytes, id_col, text_col).toDF("_id", "_places")
-    return docs.join(repeats, F.col(id_col) == F.col("_id"), "left") \
-        .withColumn(text_col, F.arrow_udf(_without, "string")(text_col, "_places")) \
-        .withColumn(count_col, F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long")).drop("_id", "_places")
+    prefix = "_" * (1 + max(map(len, docs.columns)))  # names that no column of the documents has
+    key, places = f"{prefix}id", f"{prefix}places"
+    repeats = repeated_lines(docs, max_edits, min_bytes, id_col, text_col).toDF(key, places)
+    return docs.join(repeats, F.col(id_col) == F.col(key), "left") \
+        .withColumn(text_col, F.arrow_udf(_without, "string")(text_col, places)) \
+        .withColumn(count_col, F.when(F.col(places).isNull(), 0).otherwise(F.size(places)).cast("long")).drop(key, places)

@@ -153,10 +153,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_c
     """Fit word vectors on all texts and the network on at most ``fit_rows`` labelled ones."""
     vectors = word_vectors(docs, text_col)
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).dropna()
-    rows = docs.join(bounded_sample(known, fit_rows, "_id"), F.col(id_col) == F.col("_id")) \
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    rows = texts.join(bounded_sample(known, fit_rows, "_id"), F.col("_doc") == F.col("_id")) \
         .select("_id", "_label", F.arrow_udf(
             lambda texts: pa.FixedSizeListArray.from_arrays(pa.array(pool(texts, vectors).ravel()), DIMENSIONS + 2)
-            .cast(pa.list_(pa.float32())), "array<float>")(text_col).alias("pooled")).toArrow().sort_by("_id")
+            .cast(pa.list_(pa.float32())), "array<float>")("_text").alias("pooled")).toArrow().sort_by("_id")
     pooled = rows["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS + 2).astype(np.float64)
     return fit_network(vectors, pooled, rows["_label"].to_numpy().astype(np.float64))
 

@@ -169,8 +169,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_
     """
     swaps = Swaps.of(identity_terms)
     labelled = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).dropna()
-    rows = docs.join(bounded_sample(labelled, fit_rows, "_id"), F.col(id_col) == F.col("_id")) \
-        .select(F.col(text_col).alias("text"), "_label", "_id")
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    rows = texts.join(bounded_sample(labelled, fit_rows, "_id"), F.col("_doc") == F.col("_id")).select("text", "_label", "_id")
     counts = rows.select("text", "_label").mapInArrow(_count, "feature long, n long, toxic long") \
         .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_DOCUMENTS)
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("_label"), F.lit(0)).alias("toxic")).first()
