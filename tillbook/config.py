@@ -34,6 +34,7 @@ class RetailConfig:
     country: str = "BRASIL"
     # Store that acts as the distribution centre, and the purchases account.
     dc_store: str = "2"
+    walk_in_customer: str = "1"
     purchase_account: int = 4
     # P&L groups.
     retail_revenue_group: int = 14

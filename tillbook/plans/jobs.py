@@ -24,6 +24,7 @@ from tillbook.plans import (
     payments,
     products,
     reports,
+    reviews,
     stock,
     stores,
     views,
@@ -637,3 +638,32 @@ def payment_type_mix(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 def seller_monthly_sales(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Tickets and revenue per seller (retail or salon) and month."""
     return reports.seller_monthly_sales(_sales(spark, data_dir, cfg), _t(spark, data_dir, "service_tickets")["service_tickets"], cfg)
+
+
+# Reviews --------------------------------------------------------------------------
+
+@job
+def unreconciled_payments(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Retail sales whose payments don't add up to the ticket."""
+    t = _t(spark, data_dir, "tickets", "card_payments")
+    return reviews.unreconciled_payments(t["tickets"], t["card_payments"])
+
+
+@job
+def expense_budget_variance(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Spending against budget per month, store and expense group."""
+    return reviews.expense_budget_variance(_t(spark, data_dir, "payables")["payables"], _accounts(spark, data_dir),
+                                           _budget(spark, data_dir, cfg))
+
+
+@job
+def stock_cover(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Days that each store's stock of a product lasts."""
+    t = _t(spark, data_dir, "stock_levels", "ticket_lines")
+    return reviews.stock_cover(t["stock_levels"], t["ticket_lines"], cfg)
+
+
+@job
+def customer_cohort_retention(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """How many customers of each first-purchase month buy again later."""
+    return reviews.customer_cohort_retention(_t(spark, data_dir, "tickets")["tickets"], cfg)
