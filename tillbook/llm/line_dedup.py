@@ -27,6 +27,13 @@ from tillbook.session import run_folder
 MAX_EDITS = 2
 #: Shorter lines are left alone: they repeat by nature.
 MIN_BYTES = 40
+#: Keys and line ids are hashes whose lowest bits hold half of the line's character parity each; one more
+#: bit of a key tells stored from looked-up ones.
+PARITY_BITS = 16
+PARITY_MASK = (1 << PARITY_BITS) - 1
+HASH_SHIFT = np.uint64(PARITY_BITS + 1)
+#: Line texts are sent on only if their bit is set in a filter of this many bits (8 MB), whatever the corpus holds.
+FILTER_BITS = 1 << 26
 
 
 def segment(lengths: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,30 +53,41 @@ def probes(max_edits: int) -> list[tuple[int, int, int]]:
             for shift in range(max(-i, less - (max_edits - i)), min(i, less + max_edits - i) + 1)]
 
 
-def line_keys(block: Block, lines: Tokens, max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the lines; for each the line and whether it is looked up (1) or stored (0)."""
-    sums, lengths, parts = prefix_sums(block.data), lines.ends - lines.starts, max_edits + 1
-    keys, owners, roles = [], [], []
-    every = np.arange(len(lengths))
-    for role, less, i, shift in [(0, 0, i, 0) for i in range(parts)] + [(1, *p) for p in probes(max_edits)]:
-        start, end = segment(lengths - less, i, parts)
-        fits = (start + shift >= 0) & (end + shift <= lengths) & (end > start)
-        begin, stop = (lines.starts + start + shift)[fits], (lines.starts + end + shift)[fits]
-        tag = ((lengths[fits] - less) * parts + i).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        keys.append(span_hashes(sums, begin, stop) ^ tag)
-        owners.append(every[fits])
-        roles.append(np.full(fits.sum(), role, np.int8))
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(roles)
-
-
 def character_parity(block: Block, lines: Tokens) -> np.ndarray:
-    """64 bits per line: which of 64 groups of byte values it holds an odd number of times.  An edit changes two at most."""
-    bits = np.uint64(1) << (block.data & 63).astype(np.uint64)
+    """32 bits per line: which of 32 groups of byte values it holds an odd number of times.  An edit changes two at most."""
+    bits = np.uint64(1) << (block.data % (2 * PARITY_BITS)).astype(np.uint64)
     odd = np.zeros(len(bits) + 1, np.uint64)
     np.bitwise_xor.accumulate(bits, out=odd[1:])
     return odd[lines.ends] ^ odd[lines.starts]
 
 
+def line_ids(block: Block, lines: Tokens) -> np.ndarray:
+    """An id per line text: its hash, with the upper half of the character parity in the lowest bits."""
+    return (hashes(block, lines) & ~np.uint64(PARITY_MASK) | character_parity(block, lines) >> np.uint64(PARITY_BITS)).view(np.int64)
+
+
+def line_keys(block: Block, lines: Tokens, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines, and the line of each.
+
+    A key holds the hash of a segment or substring with its length and place,
+    then one bit that says if the line is only looked up there (1) or stored too
+    (0), then the lower half of the character parity.  A stored segment is also the
+    substring to look up for lines of the same length, so one key does for both.
+    """
+    sums, lengths, parts = prefix_sums(block.data), lines.ends - lines.starts, max_edits + 1
+    parity = character_parity(block, lines) & np.uint64(PARITY_MASK)
+    keys, owners = [], []
+    for less, i, shift in probes(max_edits):
+        start, end = segment(lengths - less, i, parts)
+        fits = np.flatnonzero((start + shift >= 0) & (end + shift <= lengths) & (end > start))
+        begin, stop = (lines.starts + start + shift)[fits], (lines.starts + end + shift)[fits]
+        tag = ((lengths[fits] - less) * parts + i).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        lookup_only = np.uint64(bool(less or shift) << PARITY_BITS)
+        keys.append((span_hashes(sums, begin, stop) ^ tag) >> HASH_SHIFT << HASH_SHIFT | lookup_only | parity[fits])
+        owners.append(fits)
+    return np.concatenate(keys).view(np.int64), np.concatenate(owners)
+
+
 def _long_lines(block: Block, min_bytes: int) -> tuple[Tokens, np.ndarray]:
     """Lines of at least ``min_bytes`` bytes, and the place of each among all lines of its text."""
     breaks = np.concatenate([[0], np.cumsum(~NOT_NEWLINE[block.data])])
@@ -86,7 +104,7 @@ def _occurrences(min_bytes: int):
             for block in blocks(batch.column(1)):
                 lines, place = _long_lines(block, min_bytes)
                 yield pa.record_batch([batch.column(0).take(pa.array(block.first + lines.text_of())),
-                                       pa.array(place.astype(np.int32)), pa.array(hashes(block, lines).view(np.int64))],
+                                       pa.array(place.astype(np.int32)), pa.array(line_ids(block, lines))],
                                       ["doc_id", "place", "line"])
 
     return run
@@ -97,25 +115,25 @@ def _emit_keys(min_bytes: int, max_edits: int):
         for batch in batches:
             for block in blocks(batch.column(0)):
                 lines, _ = _long_lines(block, min_bytes)
-                hashed, first = np.unique(hashes(block, lines), return_index=True)
+                ids, first = np.unique(line_ids(block, lines), return_index=True)
                 once = Tokens(lines.starts[first], lines.ends[first], np.array([0, len(first)]))
-                keys, owners, roles = line_keys(block, once, max_edits)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(hashed[owners].view(np.int64)),
-                                       pa.array(character_parity(block, once)[owners].view(np.int64)), pa.array(roles)],
-                                      ["key", "line", "parity", "role"])
+                keys, owners = line_keys(block, once, max_edits)
+                yield pa.record_batch([pa.array(keys), pa.array(ids[owners])], ["key", "line"])
 
     return run
 
 
 def _candidates(max_edits: int):
-    """Pairs of a stored and a looked-up line of one key; rows arrive sorted by key, role and line."""
+    """Pairs of a stored and a looked-up line of one segment; rows arrive sorted by key and line."""
+    shift = int(HASH_SHIFT)
 
-    def pairs(keys: np.ndarray, lines: np.ndarray, parity: np.ndarray, roles: np.ndarray) -> pa.RecordBatch:
+    def pairs(keys: np.ndarray, lines: np.ndarray) -> pa.RecordBatch:
         new = np.ones(len(keys), bool)  # a line can come from several tasks
-        new[1:] = (keys[1:] != keys[:-1]) | (roles[1:] != roles[:-1]) | (lines[1:] != lines[:-1])
-        keys, lines, parity, roles = keys[new], lines[new], parity[new], roles[new]
-        stored = roles == 0
-        held, asked = np.flatnonzero(stored), np.flatnonzero(~stored)
+        new[1:] = (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])
+        keys, lines = keys[new], lines[new]
+        parity = (keys & PARITY_MASK) << PARITY_BITS | lines & PARITY_MASK
+        held, asked = np.flatnonzero(keys >> PARITY_BITS & 1 == 0), np.arange(len(keys))
+        keys = keys >> shift
         low = np.searchsorted(keys[held], keys[asked], "left")
         counts = np.searchsorted(keys[held], keys[asked], "right") - low
         some = np.flatnonzero(counts)
@@ -127,7 +145,7 @@ def _candidates(max_edits: int):
             rows = some[at:stop]
             left = asked[np.repeat(rows, counts[rows])]
             right = held[np.repeat(low[rows], counts[rows]) + ragged(counts[rows])]
-            near = (lines[left] != lines[right]) & (np.bitwise_count((parity[left] ^ parity[right]).view(np.uint64)) <= 2 * max_edits)
+            near = (lines[left] != lines[right]) & (np.bitwise_count(parity[left] ^ parity[right]) <= 2 * max_edits)
             out.append(np.sort(np.stack([lines[left[near]], lines[right[near]]], 1), axis=1))
             at = stop
         found = np.unique(np.concatenate(out), axis=0)
@@ -136,12 +154,12 @@ def _candidates(max_edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)])
+            held.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
             size += len(batch)
-            keys = held[-1][0]
+            keys = held[-1][0] >> shift
             if size < 500_000 or keys[0] == keys[-1]:
                 continue
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+            cut = int(np.searchsorted(keys, keys[-1]))  # the last segment may go on in the next batch
             rest = [x[cut:] for x in held[-1]]
             held[-1] = [x[:cut] for x in held[-1]]
             yield pairs(*map(np.concatenate, zip(*held)))
@@ -204,14 +222,28 @@ def _verify(max_edits: int):
     return run
 
 
-def _texts(min_bytes: int):
+def _line_filter(lines: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each of the ``lines``: ``FILTER_BITS`` in size, however many there are."""
+    bit = F.shiftrightunsigned("line", PARITY_BITS).bitwiseAND(FILTER_BITS - 1) + 1  # Spark's bitmaps count from 1
+    found = lines.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in found.collect():
+        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _texts(min_bytes: int, wanted: np.ndarray):
+    """The texts of the lines whose bit is set in the filter ``wanted``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 lines, _ = _long_lines(block, min_bytes)
-                hashed, first = np.unique(hashes(block, lines), return_index=True)
-                data = block.data.tobytes()
-                yield pa.record_batch([pa.array(hashed.view(np.int64)), pa.array(
+                ids, first = np.unique(line_ids(block, lines), return_index=True)
+                bit = ids >> PARITY_BITS & FILTER_BITS - 1
+                keep = wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+                ids, first, data = ids[keep], first[keep], block.data.tobytes()
+                yield pa.record_batch([pa.array(ids), pa.array(
                     [data[s:e] for s, e in zip(lines.starts[first].tolist(), lines.ends[first].tolist())], pa.binary()).cast(pa.string())],
                     ["line", "content"])
 
@@ -219,15 +251,19 @@ def _texts(min_bytes: int):
 
 
 def similar_lines(texts: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Return (a, b): hashes of every two different lines of column ``text`` within ``max_edits`` edits."""
+    """Return (a, b): ids of every two different lines of column ``text`` within ``max_edits`` edits.
+
+    Only the texts of candidates are shuffled: a filter of fixed size picks them
+    where they are read, and the join after it drops the few that it lets through.
+    """
     spark = texts.sparkSession
     path = run_folder(spark, "line-pairs")
-    texts.mapInArrow(_emit_keys(min_bytes, max_edits), "key long, line long, parity long, role byte") \
-        .repartition("key").sortWithinPartitions("key", "role", "line") \
+    texts.mapInArrow(_emit_keys(min_bytes, max_edits), "key long, line long") \
+        .repartition(F.shiftright("key", int(HASH_SHIFT))).sortWithinPartitions("key", "line") \
         .mapInArrow(_candidates(max_edits), "a long, b long").distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    content = texts.mapInArrow(_texts(min_bytes), "line long, content string").join(wanted, "line").dropDuplicates(["line"])
+    content = texts.mapInArrow(_texts(min_bytes, _line_filter(wanted)), "line long, content string").join(wanted, "line").dropDuplicates(["line"])
     path = run_folder(spark, "line-texts")
     content.write.parquet(path)
     content = spark.read.parquet(path)
