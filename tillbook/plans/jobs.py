@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
 from tillbook.plans import (
+    affinity,
     calendar,
     customers,
     finance,
@@ -667,3 +668,16 @@ def stock_cover(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT)
 def customer_cohort_retention(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """How many customers of each first-purchase month buy again later."""
     return reviews.customer_cohort_retention(_t(spark, data_dir, "tickets")["tickets"], cfg)
+
+
+@job
+def customer_identity_groups(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Retail and salon customers that are one person."""
+    t = _t(spark, data_dir, "shoppers", "service_customers")
+    return affinity.customer_identity_groups(t["shoppers"], t["service_customers"], cfg)
+
+
+@job
+def products_bought_together(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Products found on one ticket, and how much more often than chance."""
+    return affinity.products_bought_together(_t(spark, data_dir, "ticket_lines")["ticket_lines"])
