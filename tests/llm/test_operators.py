@@ -112,6 +112,22 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_rows_without_an_id_count_like_others(spark):
+    # The credentials are made up and open nothing.
+    secret, base = "token: abcdefghijklmnop ", prose(200)
+    rows = [(None, secret + prose(60)), (None, prose(60)), (None, PASSAGE), (None, base), (None, base), (1, prose(70)), (1, PASSAGE), (2, prose(9))]
+    docs = spark.createDataFrame([*rows, (None, rows[5][1])], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).where("size(secrets) > 0").collect()
+    assert [(r.doc_id, len(r.secrets)) for r in found] == [(None, 1)]
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    hits = decontaminate.contamination(docs, benchmark)
+    assert hits.count() == 9 and {r.doc_id for r in hits.where("contaminated").collect()} == {None, 1} and hits.where("contaminated").count() == 2
+    assert sorted(r.text for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == sorted(
+        [t for _, t in rows if t != PASSAGE] + [rows[5][1]])
+    kept = simhash.drop_near_duplicates(docs)
+    assert sorted(r.text for r in kept.where("doc_id is null").collect()) == sorted([rows[0][1], rows[1][1], base])
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == []
     assert secret_scan.trigram_query("ABC?D+") == []

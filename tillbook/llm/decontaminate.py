@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key
 from tillbook.llm.text import ALPHANUMERIC, LOWER, blocks, grams, hashes, split, within_texts
 from tillbook.session import run_folder
 
@@ -138,7 +139,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                              f"id {kind}, n_words long, prints array<long>, places array<int>") \
         .select("id", F.inline(F.arrays_zip("prints", "places"))).toDF("doc_id", "print", "at")
     hits = prints.join(marks, "print").groupBy("doc_id", "item").agg(
-        F.collect_list(F.struct("at", "item_at")).alias("hits"))
+        F.collect_set(F.struct("at", "item_at")).alias("hits"))
     pairs = hits.join(docs.toDF("doc_id", "doc_text"), "doc_id").join(texts.withColumnRenamed("text", "item_text"), "item") \
         .select("doc_id", "item", "doc_text", "item_text", "hits")
     found = pairs.mapInArrow(_extend_all(window), f"doc_id {kind}, item long, spans array<struct<start:int,end:int>>") \
@@ -167,23 +168,25 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, w
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``item_ids`` lists the distinct items that occur, in order.  A document is
-    contaminated when at least one in ``words_per_hit`` of its words is hit.  Repeated ids
-    keep their rows.
+    contaminated when at least one in ``words_per_hit`` of its words is hit.  Null and
+    repeated ids keep their rows, each with its own hits.
     """
-    spans = benchmark_spans(docs, benchmark, window, id_col, text_col, item_col, item_text_col)
+    source = docs.select(F.struct(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key")).alias("row"), F.col(text_col).alias("text"))
+    spans = benchmark_spans(source.select("row.key", "text"), benchmark, window, "key", "text", item_col, item_text_col)
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_set("spans"))), F.struct(F.lit(0).alias("hit"), F.lit(0).alias("reached")),
         lambda acc, s: F.struct((acc["hit"] + F.greatest(s["end"] - F.greatest(s["start"], acc["reached"]), F.lit(0))).alias("hit"),
                                 F.greatest(acc["reached"], s["end"]).alias("reached")))
-    by_doc = spans.groupBy("doc_id").agg(merged["hit"].cast("long").alias("n_hit"),
+    by_doc = spans.groupBy(F.col("doc_id").alias("key")).agg(merged["hit"].cast("long").alias("n_hit"),
                                          F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return word_counts(docs, id_col, text_col).join(by_doc, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), "item_ids") \
+    return word_counts(source, "row", "text").select("doc_id.*", "n_words").join(by_doc, "key", "left").select(
+        F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), "item_ids") \
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_per_hit: int = 20,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the documents that are not contaminated, with all their columns."""
-    bad = contamination(docs, benchmark, window, words_per_hit, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad, docs[id_col] == bad["_bad"], "left_anti")
+    source = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    bad = contamination(source, benchmark, window, words_per_hit, "key").where("contaminated").select(F.col("doc_id").alias("_bad"))
+    return docs.join(bad, row_key(id_col, text_col) == bad["_bad"], "left_anti")

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key
+
 #: Strings that one stretch of a pattern may stand for before it is cut.
 MAX_STRINGS = 64
 
@@ -140,11 +142,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     ``secrets`` lists structs (start, order, kind, end) by start, then by the
     order of the rules; positions count code points, ``end`` exclusive.
     Matches of one rule are leftmost and don't overlap; those whose group is
-    too short are dropped after matching.  Null texts have none.
+    too short are dropped after matching.  Null texts have none.  Null and
+    repeated ids keep their rows, each with its own secrets.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    likely = candidates(trigram_index(source, rules, "doc_id", "_text"), rules)
-    joined = source.join(likely, "doc_id", "left")
+    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")) \
+        .withColumn("_key", row_key("doc_id", "_text"))
+    likely = candidates(trigram_index(source, rules, "_key", "_text"), rules).withColumnRenamed("doc_id", "_key")
+    joined = source.join(likely, "_key", "left")
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     parts = []
     for order, rule in enumerate(rules):

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key
 from tillbook.llm.text import LOWER, NOT_SPACE, blocks, split
 from tillbook.operators.groups import connected_components
 
@@ -233,8 +234,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat an id are one document: they stay or go together.
+    Rows that repeat an id are one document: they stay or go together.  Each row
+    without an id is a document of its own, and stays if its group has no ids
+    and no such row before it.
     """
-    found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
+    missing = F.col(id_col).isNull()
+    name = F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.when(missing, row_key(id_col, text_col)).alias("key"))
+    found = near_duplicates(docs.select(name.alias("name"), F.col(text_col).alias("text")), shingle_words, max_distance, "name")
     kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs[id_col] == kept["_kept"], "left_semi")
+    key = "_" * (1 + max(map(len, docs.columns)))  # a name that no column of the documents has
+    named = docs.where(~missing).join(kept, name == kept["_kept"], "left_semi")
+    nameless = docs.where(missing).join(kept, name == kept["_kept"], "left_semi") \
+        .withColumn(key, row_key(id_col, text_col)).dropDuplicates([key]).drop(key)
+    return named.union(nameless)
