@@ -161,6 +161,15 @@ def test_repeated_lines_go_but_documents_stay(docs, spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    line, one, two = prose(30), prose(30), prose(30)
+    rows = [(1, line), (7, f"{line}\n{one}"), (7, f"{two}\nshort")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, line, 0), (7, one, 1), (7, f"{two}\nshort", 0)}
+    nameless = spark.createDataFrame([(None, line), (None, f"{one}\n{line}")], "doc_id long, text string")
+    assert sum(r.n_dropped for r in line_dedup.drop_repeated_lines(nameless).collect()) == 1
+
+
 def test_class_model(docs, plain, empty):
     training = {i for i in plain if i % 4}
     model = class_lm.fit_classes(docs.where("doc_id % 4 <> 0"), clustered=50, classes=6)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rows import row_key
 from tillbook.llm.text import NOT_NEWLINE, Block, Tokens, blocks, hashes, prefix_sums, ragged, span_hashes, split
 from tillbook.operators.groups import connected_components
 from tillbook.session import run_folder
@@ -101,11 +102,12 @@ def _long_lines(block: Block, min_bytes: int) -> tuple[Tokens, np.ndarray]:
 def _occurrences(min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(2)):
                 lines, place = _long_lines(block, min_bytes)
-                yield pa.record_batch([batch.column(0).take(pa.array(block.first + lines.text_of())),
+                rows = pa.array(block.first + lines.text_of())
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows),
                                        pa.array(place.astype(np.int32)), pa.array(line_ids(block, lines))],
-                                      ["doc_id", "place", "line"])
+                                      ["doc_id", "key", "place", "line"])
 
     return run
 
@@ -273,21 +275,23 @@ def similar_lines(texts: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int =
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return (doc_id, places): the lines of each document that repeat an earlier one, if any.
+    """Return (key, places): the lines of each document that repeat an earlier one, if any.
 
     Lines linked by at most ``max_edits`` edits, directly or through others,
     are one group; its first line is the one in the smallest document id, at
-    the smallest place.  Places count all lines of a text from 0.
+    the smallest place; rows without an id come before all others.  Places count
+    all lines of a text from 0.  The key is :func:`row_key`: rows that share an id
+    but not the text are documents of their own, those that share both are one.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
-    found = source.mapInArrow(_occurrences(min_bytes), f"doc_id {kind}, place int, line long").checkpoint()
+    found = source.mapInArrow(_occurrences(min_bytes), f"doc_id {kind}, key long, place int, line long").checkpoint()
     groups = connected_components(similar_lines(source.select("text"), max_edits, min_bytes)).toDF("line", "group")
-    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first")).join(groups, "line", "left")
+    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "place", "key")).alias("first")).join(groups, "line", "left")
     leaders = firsts.where("group is not null").groupBy("group").agg(F.min("first").alias("leader"))
     firsts = firsts.join(leaders, "group", "left").select("line", F.coalesce("leader", "first").alias("first"))
-    return found.join(firsts, "line").where(F.struct("doc_id", "place") != F.col("first")) \
-        .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return found.join(firsts, "line").where(F.struct("doc_id", "place", "key") != F.col("first")) \
+        .groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
 def _without(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -308,8 +312,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes:
     A column that is already named ``count_col`` is replaced.
     """
     prefix = "_" * (1 + max(map(len, docs.columns)))  # names that no column of the documents has
-    key, places = f"{prefix}id", f"{prefix}places"
+    key, places = f"{prefix}key", f"{prefix}places"
     repeats = repeated_lines(docs, max_edits, min_bytes, id_col, text_col).toDF(key, places)
-    return docs.join(repeats, F.col(id_col) == F.col(key), "left") \
+    return docs.join(repeats, row_key(id_col, text_col) == F.col(key), "left") \
         .withColumn(text_col, F.arrow_udf(_without, "string")(text_col, places)) \
         .withColumn(count_col, F.when(F.col(places).isNull(), 0).otherwise(F.size(places)).cast("long")).drop(key, places)
