@@ -170,6 +170,13 @@ def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
     assert sum(r.n_dropped for r in line_dedup.drop_repeated_lines(nameless).collect()) == 1
 
 
+def test_short_boilerplate_goes_and_short_sentences_stay(spark):
+    common = ["All rights reserved.", "版权所有。"]
+    rows = [(i, "\n".join([f"Line {i}", *common, "So it is." if i < 3 else "Yes."])) for i in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t if i == 0 else "\n".join([t.split("\n")[0], t.split("\n")[-1]]) for i, t in rows}
+
+
 def test_class_model(docs, plain, empty):
     training = {i for i in plain if i % 4}
     model = class_lm.fit_classes(docs.where("doc_id % 4 <> 0"), clustered=50, classes=6)

@@ -21,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.rows import row_key
-from tillbook.llm.text import NOT_NEWLINE, Block, Tokens, blocks, hashes, prefix_sums, ragged, span_hashes, split
+from tillbook.llm.text import NOT_NEWLINE, NOT_SPACE, Block, Tokens, blocks, hashes, prefix_sums, ragged, span_hashes, split
 from tillbook.operators.groups import connected_components
 from tillbook.session import run_folder
 
 MAX_EDITS = 2
-#: Shorter lines are left alone: they repeat by nature.
+#: Shorter lines are compared for equality only.
 MIN_BYTES = 40
+#: Short lines are boilerplate if they have this many words and stand in this many places.  Ordinary short
+#: sentences repeat by chance, but rarely as often.
+SHORT_WORDS = 3
+SHORT_REPEATS = 10
 #: Keys and line ids are hashes whose lowest bits hold half of the line's character parity each; one more
 #: bit of a key tells stored from looked-up ones.
 PARITY_BITS = 16
@@ -99,15 +103,27 @@ def _long_lines(block: Block, min_bytes: int) -> tuple[Tokens, np.ndarray]:
     return kept, place[keep]
 
 
+def _short_lines(lines: Tokens, block: Block, min_bytes: int) -> np.ndarray:
+    """Which lines are shorter than ``min_bytes`` and have ``SHORT_WORDS`` words; a character of three bytes or more is a word too."""
+    data = block.data
+    begins = NOT_SPACE[data] & ((data < 128) | (data >= 192))
+    begins[1:] &= ~NOT_SPACE[data[:-1]] | (data[1:] >= 0xE0)
+    begins[lines.starts] = NOT_SPACE[data[lines.starts]]
+    words = np.concatenate([[0], np.cumsum(begins)])
+    return (lines.ends - lines.starts < min_bytes) & (words[lines.ends] - words[lines.starts] >= SHORT_WORDS)
+
+
 def _occurrences(min_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2)):
-                lines, place = _long_lines(block, min_bytes)
-                rows = pa.array(block.first + lines.text_of())
-                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows),
-                                       pa.array(place.astype(np.int32)), pa.array(line_ids(block, lines))],
-                                      ["doc_id", "key", "place", "line"])
+                lines, place = _long_lines(block, 1)
+                short = _short_lines(lines, block, min_bytes)
+                kept = np.flatnonzero(short | (lines.ends - lines.starts >= min_bytes))
+                rows = pa.array(block.first + lines.text_of()[kept])
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[kept].astype(np.int32)),
+                                       pa.array(line_ids(block, lines)[kept]), pa.array(short[kept])],
+                                      ["doc_id", "key", "place", "line", "short"])
 
     return run
 
@@ -280,14 +296,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int =
     Lines linked by at most ``max_edits`` edits, directly or through others,
     are one group; its first line is the one in the smallest document id, at
     the smallest place; rows without an id come before all others.  Places count
-    all lines of a text from 0.  The key is :func:`row_key`: rows that share an id
+    all lines of a text from 0.  Lines under ``min_bytes`` repeat only as exact copies,
+    and count if they have ``SHORT_WORDS`` words and ``SHORT_REPEATS`` places.  The key is :func:`row_key`: rows that share an id
     but not the text are documents of their own, those that share both are one.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
-    found = source.mapInArrow(_occurrences(min_bytes), f"doc_id {kind}, key long, place int, line long").checkpoint()
+    found = source.mapInArrow(_occurrences(min_bytes), f"doc_id {kind}, key long, place int, line long, short boolean").checkpoint()
     groups = connected_components(similar_lines(source.select("text"), max_edits, min_bytes)).toDF("line", "group")
-    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "place", "key")).alias("first")).join(groups, "line", "left")
+    firsts = found.groupBy("line").agg(F.min(F.struct("doc_id", "place", "key")).alias("first"), F.first("short").alias("brief"), F.count("*").alias("n")) \
+        .where(~F.col("brief") | (F.col("n") >= SHORT_REPEATS)).join(groups, "line", "left")
     leaders = firsts.where("group is not null").groupBy("group").agg(F.min("first").alias("leader"))
     firsts = firsts.join(leaders, "group", "left").select("line", F.coalesce("leader", "first").alias("first"))
     return found.join(firsts, "line").where(F.struct("doc_id", "place", "key") != F.col("first")) \
