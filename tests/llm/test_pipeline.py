@@ -21,7 +21,9 @@ def test_stages_drop_what_they_should(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()}
+    rows = corpus_pipeline.run(spark, scratch).collect()
+    kept = {r.doc_id for r in rows}
+    assert all(r.round_trip for r in rows)
     assert kept & set(range(200)) == {i for i in range(200) if i % 4}
     assert 300 not in kept and 301 in kept and 303 not in kept
     assert len(kept & {302, 304, 305}) == 1  # emptied and empty documents are copies of each other
