@@ -114,3 +114,80 @@ def edit_distance(a: bytes, b: bytes) -> int:
         for j, y in enumerate(b, 1):
             last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
     return row[-1]
+
+
+def similar_groups(texts: dict, percent: int = 90) -> dict:
+    """Per id (number of distinct word triples, smallest id that links lead to)"""
+    sets = {}
+    for i, text in texts.items():
+        words = SPACED.findall((text or "").translate(LOWER))
+        sets[i] = {tuple(words[j:j + 3]) for j in range(max(1, len(words) - 2))} if words else set()
+    labels = components(list(sets), lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0)
+    return {i: (len(sets[i]), labels[i]) for i in sets}
+
+
+NEXT_ROLE = {"": "u", "s": "u", "u": "a", "a": "u"}
+LEGAL = {"": "su", "s": "u", "u": "a", "a": "u"}
+ROLES = {"u": "user", "a": "assistant"}
+
+
+def repair(rows: list) -> tuple:
+    """(gaps, blank, duplicate, truncated, illegal, cost, audit, repaired turns) of a conversation's (turn, role, text) rows"""
+    rows = sorted(((t is not None, t or 0, r or " ", " " if x is None else x) for t, r, x in rows), key=lambda v: (*v[:2], v[2].encode(), v[3].encode()))
+    best, seen, faults = {"": (0, "", ())}, set(), Counter()
+
+    def better(table: dict, state: str, cost: int, audit: str, turns: tuple) -> None:
+        if state not in table or (cost, audit) < table[state][:2]:
+            table[state] = cost, audit, turns
+
+    def insert(table: dict) -> dict:
+        for _ in range(4):
+            for state, (cost, audit, turns) in list(table.items()):
+                role = NEXT_ROLE[state]
+                better(table, role, cost + 5, audit + "I", (*turns, (ROLES[role], "")))
+        return table
+
+    for _, _, role, text in rows:
+        visible = re.findall(r"[^\x20\x09-\x0D]", text)
+        fault = "blank" if not visible else "duplicate" if (role, text) in seen else "truncated" if visible[-1] not in ".!?" else None
+        seen.add((role, text))
+        faults[fault] += 1
+        after = {}
+        for state, (cost, audit, turns) in insert(best).items():
+            better(after, state, cost + 2, audit + "D", turns)
+            if fault in ("blank", "duplicate"):
+                continue
+            cost, other = cost + 5 * (fault == "truncated"), NEXT_ROLE[state]
+            better(after, other, cost + 1, audit + "R", (*turns, (ROLES[other], text)))
+            if role[0] in LEGAL[state]:
+                better(after, role[0], cost, audit + "K", (*turns, (role, text)))
+        best = after
+    cost, audit, turns = min((v for state, v in insert(best).items() if state in ("", "a")), key=lambda v: v[:2])
+    numbers = [t for dated, t, *_ in rows if dated]
+    gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+    illegal = sum(a[2][0] + b[2][0] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, list(turns)
+
+
+def collocations(rows: list, least: int, share: int = 80, top: int = 2000) -> list:
+    """(lang, rank, phrase, a, l, r, n, score) of (text, lang) rows"""
+    counts, totals, out = defaultdict(Counter), Counter(), []
+    for text, lang in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang] += len(words)
+            counts[lang].update(tuple(words[i:i + k]) for k in range(1, 5) for i in range(len(words) - k + 1))
+    for lang, found in counts.items():
+        candidates, longer, scored = {p: a for p, a in found.items() if len(p) > 1 and a >= least}, Counter(), []
+        for p, a in candidates.items():
+            for k in range(2, len(p)):
+                for i in range(len(p) - k + 1):
+                    longer[p[i:i + k]] = max(longer[p[i:i + k]], a)
+        for p, a in candidates.items():
+            if 100 * longer[p] < share * a:
+                score, cut = min((2_000_000 * a // (found[p[:k]] + found[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), found[p[:cut]], found[p[cut:]]))
+        out += [(lang, rank, p.decode(), -a, left, right, totals[lang], -score)
+                for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1)]
+    return out

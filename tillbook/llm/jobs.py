@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import class_lm, decontaminate, language, line_dedup, pieces, quality_model, quality_rules, secret_scan, simhash, toxicity
+from tillbook.llm import class_lm, collocations, decontaminate, language, line_dedup, pieces, quality_model, quality_rules, secret_scan, set_join, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +112,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that repeat an earlier one, and how many those were."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(collocations.frequent_phrases(_table(spark, data_dir, "documents")))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many word triples each document has, and the smallest id of the group that shares nearly all of them."""
+    return set_join.similar_documents(_table(spark, data_dir, "documents"))
