@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +65,6 @@ def test_quality_measures(docs, plain, empty):
 
 
 def test_golay_keys_find_all_pairs_within_four_bits():
-    import numpy as np
     random_bits = np.random.default_rng(1)
     a = random_bits.integers(0, 1 << 63, 2000, dtype=np.uint64)
     b = a.copy()
@@ -124,6 +124,8 @@ def test_rows_without_an_id_count_like_others(spark):
     assert hits.count() == 9 and {r.doc_id for r in hits.where("contaminated").collect()} == {None, 1} and hits.where("contaminated").count() == 2
     assert sorted(r.text for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == sorted(
         [t for _, t in rows if t != PASSAGE] + [rows[5][1]])
+    repeats = spark.createDataFrame([(3, base), (3, base), (3, base), (3, prose(80)), (1, base)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(repeats).collect()) == [1, 3]
     kept = simhash.drop_near_duplicates(docs)
     assert sorted(r.text for r in kept.where("doc_id is null").collect()) == sorted([rows[0][1], rows[1][1], base])
 
@@ -148,7 +150,14 @@ def test_similar_lines_and_edit_distance(spark):
     near = [brute.edit_distance(a, b) <= 2 if abs(len(a) - len(b)) <= 2 else False for a, b in zip(left, right)]
     assert line_dedup.within_edits(list(left), list(right), 2).tolist() == near
     found = line_dedup.similar_lines(spark.createDataFrame([("\n".join(lines),), (None,)], "text string"))
-    assert found.distinct().count() == found.count() == (sum(near) - len(lines)) // 2
+    rows = spark.createDataFrame([(x,) for x in lines], "text string").mapInArrow(
+        line_dedup._texts(40, np.full(1 << 23, 255, np.uint8)), "line long, content string")
+    ids = {r.line: r.content for r in rows.collect()}
+    linked = {(ids[a], ids[b]) for a, b in map(tuple, found.collect())}
+    similar = {(a, b) for a, b, n in zip(left, right, near) if n}
+    assert linked and all((a.encode(), b.encode()) in similar for a, b in linked)
+    assert brute.components(lines, lambda a, b: (a, b) in linked or (b, a) in linked) == brute.components(
+        lines, lambda a, b: (a.encode(), b.encode()) in similar)
 
 
 def test_repeated_lines_go_but_documents_stay(docs, spark, empty):
@@ -190,7 +199,6 @@ def test_class_model(docs, plain, empty):
 
 
 def test_exchange_finds_alternating_classes():
-    import numpy as np
     pairs = np.zeros((10, 10))
     for a in range(8):
         for b in range(8):

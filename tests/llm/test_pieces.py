@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -26,6 +28,27 @@ def test_merged_pieces_equal_the_library():
     assert pieces.encode_texts(pa.array(texts), own).to_pylist() == library.encode([t or "" for t in texts])
 
 
+def test_long_runs_without_spaces_equal_the_library():
+    own, library = pieces.load_pieces(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdeghinorstuéß日", k=n)) for n in (1999, 2001, 30_000)] + ["é" * 5000, "ab " + "x" * 9000]
+    assert pieces.encode_texts(pa.array(texts), own).to_pylist() == library.encode(texts)
+    start = time.monotonic()
+    pieces.encode_texts(pa.array(["".join(rng.choices("abcdeghinorstu", k=1_000_000))]), own)
+    assert time.monotonic() - start < 60
+
+
+def test_decoding_holds_a_bounded_part(spark):
+    own = pieces.load_pieces(MODEL)
+    texts = [t * 60 for t in random_texts(300)]
+    ids = pieces.encode_texts(pa.array(texts), own)
+    tracemalloc.start()
+    assert pieces.decode_ids(ids, own).to_pylist() == texts
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * sum(map(len, texts)) + 50 * pieces.DECODED_IDS
+
+
 def test_best_paths_equal_the_library(scratch):
     # The same pieces as a unigram model; distinct small scores leave no ties.
     model = model_pb2.ModelProto.FromString(open(MODEL, "rb").read())

@@ -62,7 +62,7 @@ def test_segments_find_all_similar_sets():
 def test_run_links_connect_what_all_pairs_connect():
     marks = np.random.default_rng(5).integers(0, 64, 200).astype(np.uint64)
     keys = np.sort(np.random.default_rng(6).integers(0, 9, 200))
-    low, high = links.run_links(keys, np.arange(200), marks, 1)
+    low, high = links.run_links(keys, lambda a, b: np.bitwise_count(marks[a] ^ marks[b]) <= 1)
     assert len(low) < 200
     near = set(zip(low.tolist(), high.tolist())) | set(zip(high.tolist(), low.tolist()))
     assert brute.components(range(200), lambda a, b: (a, b) in near) == brute.components(

@@ -38,7 +38,7 @@ SAMPLE_COUNT = 2
 UNKNOWN = "und"
 SIZE_MASK = 7
 #: A task hands on its counts when it holds this many phrases.
-HELD = 3_000_000
+HELD = 1_000_000
 
 NOT_BLANK = np.ones(256, dtype=bool)
 NOT_BLANK[[32, 9]] = False

@@ -21,8 +21,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _remainder(divisor: int) -> Column:
-    """The id's checksum modulo ``divisor``."""
-    return F.crc32(F.col("doc_id").cast("string")) % divisor
+    """The id's checksum modulo ``divisor``; a null id counts as an empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
 
 
 def model_file() -> str:

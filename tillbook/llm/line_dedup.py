@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bitmaps import bit_filter, passes
+from tillbook.llm.links import distinct_links, family_cells, marked_links, run_links, whole_runs
 from tillbook.llm.rows import row_key
-from tillbook.llm.text import NOT_NEWLINE, NOT_SPACE, Block, Tokens, blocks, hashes, prefix_sums, ragged, span_hashes, split
+from tillbook.llm.text import NOT_NEWLINE, NOT_SPACE, Block, Tokens, blocks, hashes, prefix_sums, span_hashes, split
 from tillbook.operators.groups import connected_components
 from tillbook.session import run_folder
 
@@ -37,8 +39,8 @@ SHORT_REPEATS = 10
 PARITY_BITS = 16
 PARITY_MASK = (1 << PARITY_BITS) - 1
 HASH_SHIFT = np.uint64(PARITY_BITS + 1)
-#: Line texts are sent on only if their bit is set in a filter of this many bits (8 MB), whatever the corpus holds.
-FILTER_BITS = 1 << 26
+#: Text of one family that a task compares.
+CELL_BYTES = 8 << 20
 
 
 def segment(lengths: np.ndarray, i: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,48 +144,13 @@ def _emit_keys(min_bytes: int, max_edits: int):
 
 
 def _candidates(max_edits: int):
-    """Pairs of a stored and a looked-up line of one segment; rows arrive sorted by key and line."""
-    shift = int(HASH_SHIFT)
-
-    def pairs(keys: np.ndarray, lines: np.ndarray) -> pa.RecordBatch:
-        new = np.ones(len(keys), bool)  # a line can come from several tasks
-        new[1:] = (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])
-        keys, lines = keys[new], lines[new]
-        parity = (keys & PARITY_MASK) << PARITY_BITS | lines & PARITY_MASK
-        held, asked = np.flatnonzero(keys >> PARITY_BITS & 1 == 0), np.arange(len(keys))
-        keys = keys >> shift
-        low = np.searchsorted(keys[held], keys[asked], "left")
-        counts = np.searchsorted(keys[held], keys[asked], "right") - low
-        some = np.flatnonzero(counts)
-        out = [np.zeros((0, 2), np.int64)]
-        ends = np.cumsum(counts[some])
-        at = 0
-        while at < len(some):  # a bounded number of pairs at a time
-            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 1_000_000, "right")))
-            rows = some[at:stop]
-            left = asked[np.repeat(rows, counts[rows])]
-            right = held[np.repeat(low[rows], counts[rows]) + ragged(counts[rows])]
-            near = (lines[left] != lines[right]) & (np.bitwise_count(parity[left] ^ parity[right]) <= 2 * max_edits)
-            out.append(np.sort(np.stack([lines[left[near]], lines[right[near]]], 1), axis=1))
-            at = stop
-        found = np.unique(np.concatenate(out), axis=0)
-        return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+    """Links between lines of one segment that may be similar by their characters; rows arrive sorted by segment and line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
-            size += len(batch)
-            keys = held[-1][0] >> shift
-            if size < 500_000 or keys[0] == keys[-1]:
-                continue
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last segment may go on in the next batch
-            rest = [x[cut:] for x in held[-1]]
-            held[-1] = [x[:cut] for x in held[-1]]
-            yield pairs(*map(np.concatenate, zip(*held)))
-            held, size = [rest], len(rest[0])
-        if held:
-            yield pairs(*map(np.concatenate, zip(*held)))
+        for part in whole_runs(batches):
+            keys, lines = part.column(1).to_numpy(), part.column(2).to_numpy()
+            parity = (keys & PARITY_MASK) << PARITY_BITS | lines & PARITY_MASK
+            yield marked_links(part.column(0).to_numpy(), lines, parity, 2 * max_edits)
 
     return run
 
@@ -231,23 +198,20 @@ def within_edits(left: list[bytes], right: list[bytes], max_edits: int) -> np.nd
     return out
 
 
-def _verify(max_edits: int):
+def _compare(max_edits: int):
+    """Link the lines of each cell within ``max_edits`` edits."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(i).cast(pa.binary()).to_pylist() for i in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array(within_edits(left, right, max_edits), pa.bool_()))
+        for part in whole_runs(batches):
+            lines, texts = part.column(1).to_numpy(), part.column(2).cast(pa.binary()).to_pylist()
 
-    return run
+            def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                return within_edits([texts[i] for i in a.tolist()], [texts[i] for i in b.tolist()], max_edits)
 
+            low, high = run_links(part.column(0).to_numpy(), near)
+            yield distinct_links(lines[low], lines[high])
 
-def _line_filter(lines: DataFrame) -> np.ndarray:
-    """A bitmap with a bit for each of the ``lines``: ``FILTER_BITS`` in size, however many there are."""
-    bit = F.shiftrightunsigned("line", PARITY_BITS).bitwiseAND(FILTER_BITS - 1) + 1  # Spark's bitmaps count from 1
-    found = lines.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in found.collect():
-        out[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
+    return run
 
 
 def _texts(min_bytes: int, wanted: np.ndarray):
@@ -258,8 +222,7 @@ def _texts(min_bytes: int, wanted: np.ndarray):
             for block in blocks(batch.column(0)):
                 lines, _ = _long_lines(block, min_bytes)
                 ids, first = np.unique(line_ids(block, lines), return_index=True)
-                bit = ids >> PARITY_BITS & FILTER_BITS - 1
-                keep = wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+                keep = passes(wanted, ids >> PARITY_BITS)
                 ids, first, data = ids[keep], first[keep], block.data.tobytes()
                 yield pa.record_batch([pa.array(ids), pa.array(
                     [data[s:e] for s, e in zip(lines.starts[first].tolist(), lines.ends[first].tolist())], pa.binary()).cast(pa.string())],
@@ -269,24 +232,23 @@ def _texts(min_bytes: int, wanted: np.ndarray):
 
 
 def similar_lines(texts: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Return (a, b): ids of every two different lines of column ``text`` within ``max_edits`` edits.
+    """Return (a, b): links between ids of different lines of column ``text`` that connect whatever ``max_edits`` edits connect.
 
-    Only the texts of candidates are shuffled: a filter of fixed size picks them
-    where they are read, and the join after it drops the few that it lets through.
+    Lines that share a segment and may be similar are a family, directly or through
+    others, and each family is compared line by line.  Only texts of such lines are
+    shuffled: a filter of fixed size picks them where they are read, and the join
+    after it drops the few others that it lets through.
     """
-    spark = texts.sparkSession
-    path = run_folder(spark, "line-pairs")
-    texts.mapInArrow(_emit_keys(min_bytes, max_edits), "key long, line long") \
-        .repartition(F.shiftright("key", int(HASH_SHIFT))).sortWithinPartitions("key", "line") \
-        .mapInArrow(_candidates(max_edits), "a long, b long").distinct().write.parquet(path)
-    pairs = spark.read.parquet(path)
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    content = texts.mapInArrow(_texts(min_bytes, _line_filter(wanted)), "line long, content string").join(wanted, "line").dropDuplicates(["line"])
+    spark, segment_hash = texts.sparkSession, F.shiftright("key", int(HASH_SHIFT))
+    maybe = texts.mapInArrow(_emit_keys(min_bytes, max_edits), "key long, line long").select(segment_hash.alias("segment"), "key", "line") \
+        .repartition("segment").sortWithinPartitions("segment", "line").mapInArrow(_candidates(max_edits), "a long, b long").distinct()
+    families = connected_components(maybe).toDF("line", "family")
+    wanted = bit_filter(families.select(F.shiftright("line", PARITY_BITS).alias("line")), "line")
     path = run_folder(spark, "line-texts")
-    content.write.parquet(path)
-    content = spark.read.parquet(path)
-    return pairs.join(content.toDF("a", "left"), "a").join(content.toDF("b", "right"), "b").select("a", "b", "left", "right") \
-        .mapInArrow(_verify(max_edits), "a long, b long")
+    texts.mapInArrow(_texts(min_bytes, wanted), "line long, content string").join(families, "line").dropDuplicates(["line"]) \
+        .withColumn("size", F.octet_length("content")).write.parquet(path)
+    cells = family_cells(spark.read.parquet(path), "line", "family", "size", CELL_BYTES)
+    return cells.select("cell", "line", "content").mapInArrow(_compare(max_edits), "a long, b long").distinct()
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES,

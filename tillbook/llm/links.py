@@ -7,7 +7,7 @@ with ``n`` items gives at most ``n - 1`` links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,30 +37,40 @@ def whole_runs(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Ite
         yield pa.concat_batches(held)
 
 
-def run_links(keys: np.ndarray, items: np.ndarray, marks: np.ndarray, limits: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what all pairs of one key whose 64-bit ``marks`` differ in at most ``limits`` bits connect.
+def run_links(keys: np.ndarray, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows that connect what all ``near`` pairs of one key connect.
 
-    Rows are sorted by key.  In each round every run compares one item, linked ones
-    first, with those that nothing is linked to yet.
+    Rows are sorted by key.  In each round every run compares one row, linked ones
+    first, with those that nothing is linked to yet.  ``near`` tells for two
+    arrays of row numbers which of them are similar.
     """
-    low, high = [items[:0]], [items[:0]]
-    limits = np.broadcast_to(limits, len(keys))
-    free, waiting = np.ones(len(keys), bool), np.zeros(len(keys), bool)
-    while len(keys):
+    low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    rows, free, waiting = np.arange(len(keys)), np.ones(len(keys), bool), np.zeros(len(keys), bool)
+    while len(rows):
         begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(keys))))
-        place = np.arange(len(keys))
-        pivot = (np.minimum.reduceat(place + len(keys) * ~waiting, begins) % len(keys))[run]
+        pivot = (np.minimum.reduceat(np.arange(len(keys)) + len(keys) * ~waiting, begins) % len(keys))[run]
         free[pivot] = waiting[pivot] = False
-        near = free & (np.bitwise_count(marks ^ marks[pivot]) <= limits)
-        low.append(items[pivot][near])
-        high.append(items[near])
-        free, waiting = free & ~near, waiting | near
+        at = np.flatnonzero(free)
+        at = at[near(rows[pivot[at]], rows[at])]
+        low.append(rows[pivot[at]])
+        high.append(rows[at])
+        free[at], waiting[at] = False, True
         keep = (np.add.reduceat(free.astype(np.int64), begins) > 0)[run] & (free | waiting)
-        keys, items, marks, limits, free, waiting = (x[keep] for x in (keys, items, marks, limits, free, waiting))
+        keys, rows, free, waiting = (x[keep] for x in (keys, rows, free, waiting))
     return np.concatenate(low), np.concatenate(high)
 
 
+def marked_links(keys: np.ndarray, items: np.ndarray, marks: np.ndarray, limits: np.ndarray | int) -> pa.RecordBatch:
+    """Links between items whose 64-bit marks differ in at most ``limits`` bits, for rows sorted by key."""
+    same = keys[1:] == keys[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    keys, items, marks = keys[shared], items[shared], marks[shared].view(np.uint64)
+    limits = np.broadcast_to(limits, len(shared))[shared]
+    low, high = run_links(keys, lambda a, b: np.bitwise_count(marks[a] ^ marks[b]) <= limits[b])
+    return distinct_links(items[low], items[high])
+
+
 def distinct_links(low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
     """Links as rows (a, b) with a < b, each once."""
     pairs = np.sort(np.stack([low, high], 1).view(np.int64), axis=1)

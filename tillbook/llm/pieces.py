@@ -17,6 +17,7 @@ Characters outside the vocabulary become byte pieces.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,10 @@ from tillbook.llm.text import blocks, byte_codes, lists, mix, powers, prefix_sum
 UNKNOWN_PENALTY = 10.0
 #: A task remembers this many encoded units before it starts anew.
 KNOWN_UNITS = 1_000_000
+#: Units longer than this merge one by one, from a queue.
+LONG_UNIT = 2000
+#: Piece ids that are decoded at a time.
+DECODED_IDS = 500_000
 #: The piece keys are looked up from an index over so many leading bits.
 INDEX_BITS = 18
 _MARK = "▁"
@@ -139,9 +144,50 @@ def _viterbi(units: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]
     return path[used], used.sum(1)
 
 
+def _merge_long(unit: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The ids of one long unit: a queue holds the possible merges, so the time grows little faster than the unit."""
+    data, text, ids = pieces.data.tobytes(), unit.tobytes(), pieces.key_ids[:-1]
+    known = {data[s:s + n]: (-score, i) for s, n, score, i in zip(
+        pieces.starts[ids].tolist(), pieces.lengths[ids].tolist(), pieces.key_scores[:-1].tolist(), ids.tolist())}
+    first = (unit & 0xC0) != 0x80
+    first[0] = True
+    starts = np.flatnonzero(first).tolist()
+    after = dict(zip(starts, [*starts[1:], len(text)]))  # where the symbol that starts here ends
+    before = dict(zip(starts[1:], starts))
+    queue = []
+
+    def offer(left: int) -> None:
+        right = after[left]
+        if right < len(text) and (found := known.get(text[left:after[right]])):
+            heapq.heappush(queue, (found[0], left, after[right]))
+
+    for start in starts:
+        offer(start)
+    while queue:
+        _, left, end = heapq.heappop(queue)
+        right = after.get(left, len(text))
+        if right == len(text) or after[right] != end:
+            continue  # one of the two has merged since
+        after[left] = end
+        del after[right]
+        if end < len(text):
+            before[end] = left
+        offer(left)
+        if left:
+            offer(before[left])
+    out = []
+    for start, end in after.items():
+        found = known.get(text[start:end])
+        out += [found[1]] if found else pieces.byte_ids[unit[start:end]].tolist()
+    return np.array(out, np.int32)
+
+
 def _merge(units: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`_viterbi`, for pieces that come from merges."""
     n, length = units.shape
+    if length > LONG_UNIT:
+        found = [_merge_long(unit, pieces) for unit in units]
+        return np.concatenate(found), np.array([len(ids) for ids in found])
     power, inverse = powers(length)
     sums = np.zeros((n, length + 1), np.uint64)
     np.cumsum(byte_codes()[units] * power[:length], axis=1, out=sums[:, 1:])
@@ -264,10 +310,9 @@ def encode_texts(texts: pa.Array, pieces: Pieces, known: Known | None = None) ->
 def decode_ids(ids: pa.Array, pieces: Pieces) -> pa.Array:
     """The text of each list of piece ids; null lists give null, and broken characters U+FFFD."""
     values = ids.flatten().to_numpy(zero_copy_only=False)
-    lengths = pieces.lengths[values]
-    data = pieces.data[np.repeat(pieces.starts[values], lengths) + ragged(lengths)].tobytes()
     counts = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)].tolist()
+    data = b"".join(_spelled(values[at:at + DECODED_IDS], pieces) for at in range(0, len(values), DECODED_IDS))
+    ends = np.concatenate([[0], np.cumsum(pieces.lengths[values], dtype=np.int64)])[np.cumsum(counts)].tolist()
     texts, start = [], 0
     for end, given in zip(ends, ids.is_valid().to_pylist()):
         # the first space is not the text's own
@@ -276,6 +321,11 @@ def decode_ids(ids: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _spelled(ids: np.ndarray, pieces: Pieces) -> bytes:
+    lengths = pieces.lengths[ids]
+    return pieces.data[np.repeat(pieces.starts[ids], lengths) + ragged(lengths)].tobytes()
+
+
 def encode(text: Column | str, pieces: Pieces) -> Column:
     """The piece ids of a text column, as array<int>."""
 
@@ -289,4 +339,11 @@ def encode(text: Column | str, pieces: Pieces) -> Column:
 
 def decode(ids: Column | str, pieces: Pieces) -> Column:
     """The text of a column of piece ids."""
-    return F.arrow_udf(lambda lists_of_ids: decode_ids(lists_of_ids, pieces), "string")(ids)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ends = np.cumsum(np.nan_to_num(batch.value_lengths().to_numpy(zero_copy_only=False)))
+            cuts = np.unique(ends // DECODED_IDS, return_index=True)[1].tolist() or [0]
+            yield pa.concat_arrays([decode_ids(batch.slice(low, high - low), pieces) for low, high in zip(cuts, [*cuts[1:], len(batch)])])
+
+    return F.arrow_udf(run, "string")(ids)

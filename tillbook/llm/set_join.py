@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bitmaps import bit_filter, passes
-from tillbook.llm.links import distinct_links, family_cells, run_links, whole_runs
+from tillbook.llm.links import distinct_links, family_cells, marked_links, whole_runs
 from tillbook.llm.text import LOWER, NOT_SPACE, Block, blocks, grams, hashes, lists, mix, ragged, split, within_texts
 from tillbook.operators.groups import connected_components
 from tillbook.session import run_folder
@@ -146,10 +146,7 @@ def _keys(words: int, min_percent: int):
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in whole_runs(batches):
         keys, sets, marks = (part.column(i).to_numpy() for i in range(3))
-        same = keys[1:] == keys[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        keys = keys[shared]
-        yield distinct_links(*run_links(keys, sets[shared], marks[shared].view(np.uint64), keys & 7))
+        yield marked_links(keys, sets, marks, keys & 7)
 
 
 def _wanted_sets(words: int, wanted: np.ndarray):

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.links import marked_links, whole_runs
 from tillbook.llm.rows import row_key
 from tillbook.llm.text import LOWER, NOT_SPACE, blocks, split
 from tillbook.operators.groups import connected_components
@@ -31,8 +32,6 @@ MAX_DISTANCE = 4
 SEGMENTS = ((0, 23), (23, 23), (46, 18))
 #: The Golay code's generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GENERATOR = 0b101011100011
-#: Fingerprints of one key are compared all with all up to this many, and by search from linked ones beyond.
-SMALL_RUN = 24
 _SPREAD = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 
 
@@ -144,62 +143,13 @@ def _emit_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(keys), pa.array(part[rows])], ["key", "bits"])
 
 
-def _forest(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join exactly what all links among the fingerprints join, one fewer than the fingerprints at most."""
-    rest, low, high = prints, [], []
-    while len(rest):
-        queue, rest = [rest[:1]], rest[1:]
-        while queue and len(rest):
-            for pivot in queue.pop():
-                near = np.bitwise_count(rest ^ pivot) <= distance
-                if near.any():
-                    low.append(np.full(near.sum(), pivot))
-                    high.append(rest[near])
-                    queue.append(rest[near])
-                    rest = rest[~near]
-                if not len(rest):
-                    break
-    empty = [prints[:0]]
-    return np.concatenate(low or empty), np.concatenate(high or empty)
-
-
 def _link(distance: int):
-    """Verify the fingerprints of each key, which arrive sorted by key."""
-
-    def runs(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        lengths = np.diff(np.append(begins, len(keys)))
-        low, high = [prints[:0]], [prints[:0]]
-        small = np.repeat((lengths > 1) & (lengths <= SMALL_RUN), lengths)
-        k, p = keys[small], prints[small]
-        for step in range(1, SMALL_RUN):
-            same = np.flatnonzero(k[step:] == k[:-step]) if len(k) > step else []
-            if not len(same):
-                break
-            near = same[np.bitwise_count(p[same] ^ p[same + step]) <= distance]
-            low.append(p[near])
-            high.append(p[near + step])
-        for at in np.flatnonzero(lengths > SMALL_RUN):
-            a, b = _forest(prints[begins[at]:begins[at] + lengths[at]], distance)
-            low.append(a)
-            high.append(b)
-        pairs = np.unique(np.stack([np.concatenate(low), np.concatenate(high)], 1).view(np.int64), axis=0)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    """Link the fingerprints of each key, which arrive sorted by key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            keys, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            held.append((keys, prints.view(np.uint64)))
-            size += len(keys)
-            if size < 500_000 or keys[0] == keys[-1]:
-                continue
-            cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
-            held[-1] = keys[:cut], held[-1][1][:cut]
-            yield runs(*map(np.concatenate, zip(*held)))
-            held, size = [(keys[cut:], prints[cut:].view(np.uint64))], len(keys) - cut
-        if held:
-            yield runs(*map(np.concatenate, zip(*held)))
+        for part in whole_runs(batches):
+            keys, prints = part.column(0).to_numpy(), part.column(1).to_numpy()
+            yield marked_links(keys, prints, prints, distance)
 
     return run
 
@@ -208,8 +158,10 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     """Links (a, b) that connect whatever fingerprints (column ``bits``) at most ``max_distance`` bits apart connect."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find pairs of up to {MAX_DISTANCE} differing bits")
-    keyed = prints.select("bits").distinct().mapInArrow(_emit_keys, "key long, bits long")
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_link(max_distance), "a long, b long").distinct()
+    # A fingerprint is small but has up to 250 keys, so they are dealt to as many tasks as a shuffle has.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.select("bits").distinct().repartition(tasks, "bits").mapInArrow(_emit_keys, "key long, bits long")
+    return keyed.repartition("key").sortWithinPartitions("key", "bits").mapInArrow(_link(max_distance), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE,
@@ -232,18 +184,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = MAX_DISTANCE,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns.
+    """Keep one document of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    Rows that repeat an id are one document: they stay or go together.  Each row
-    without an id is a document of its own, and stays if its group has no ids
-    and no such row before it.
+    Rows without an id come last.  Rows that share an id but not the text are
+    documents of their own; of rows that share both, one stays at most.
     """
-    missing = F.col(id_col).isNull()
-    name = F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.when(missing, row_key(id_col, text_col)).alias("key"))
-    found = near_duplicates(docs.select(name.alias("name"), F.col(text_col).alias("text")), shingle_words, max_distance, "name")
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
     key = "_" * (1 + max(map(len, docs.columns)))  # a name that no column of the documents has
-    named = docs.where(~missing).join(kept, name == kept["_kept"], "left_semi")
-    nameless = docs.where(missing).join(kept, name == kept["_kept"], "left_semi") \
-        .withColumn(key, row_key(id_col, text_col)).dropDuplicates([key]).drop(key)
-    return named.union(nameless)
+    name = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"))
+    found = near_duplicates(docs.select(name.alias("name"), F.col(text_col).alias("text")), shingle_words, max_distance, "name")
+    kept = found.where("doc_id = component_id").select(F.col("doc_id.key").alias("kept"))
+    return docs.withColumn(key, row_key(id_col, text_col)).join(kept, F.col(key) == kept["kept"], "left_semi").dropDuplicates([key]).drop(key)
