@@ -22,8 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the lines that repeat an earlier one; every document stays."""
-    cleaned = line_dedup.drop_repeated_lines(docs, count_col="_dropped")
-    return cleaned.withColumn("n_chars", F.when(F.col("_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    dropped = "_" * (1 + max(map(len, docs.columns)))  # a name that no column of the documents has
+    cleaned = line_dedup.drop_repeated_lines(docs, count_col=dropped)
+    return cleaned.withColumn("n_chars", F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
