@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("store_register", "accounts", "tickets", "ticket_lines", "ticket_returns", "card_payments",
-          "service_tickets", "shoppers", "products", "stock_levels", "inventory_counts", "payables")
+          "service_tickets", "shoppers", "products", "stock_levels", "inventory_counts", "payables", "registers",
+          "previous_shoppers", "service_customers", "service_payments")
 SQL_DIR = Path(__file__).resolve().parent.parent / "tillbook" / "plans"
 
 

@@ -111,8 +111,8 @@ def test_customer_dim_carries_the_scores(spark, small_dir):
     cols = ["customer_code", "recency_days", "recency_band", "frequency", "frequency_band", "avg_ticket", "active",
             "score", "age", "age_band"]
     assert rows_of_spark(retail.select(*cols)) == rows_of_spark(scores.select(*cols))
-    salon = spark.read.parquet(f"{small_dir}/service_tickets.parquet").filter(F.col("customer_code").isNotNull())
-    assert dim.filter(F.col("source_system") == "SERVICES").count() == salon.select("customer_code").distinct().count()
+    salon = spark.read.parquet(f"{small_dir}/service_customers.parquet")
+    assert dim.filter(F.col("source_system") == "SERVICES").count() == salon.select("code").distinct().count()
 
 
 def test_fact_keys_find_their_dimension_rows(spark, small_dir):
@@ -121,4 +121,6 @@ def test_fact_keys_find_their_dimension_rows(spark, small_dir):
     keys = fact.select("seller_key").filter(F.col("seller_key").isNotNull()).distinct()
     assert keys.join(sellers, "seller_key", "left_anti").count() == 0
     payments = jobs.payments_fact(spark, small_dir)
-    assert _sum(payments, "amount") == _sum(jobs.retail_payments_summary(spark, small_dir), "amount")
+    retail, salon = (payments.filter(F.col("source_system") == tag) for tag in ("RETAIL", "SERVICES"))
+    assert _sum(retail, "amount") == _sum(jobs.retail_payments_summary(spark, small_dir), "amount")
+    assert salon.count() == spark.read.parquet(f"{small_dir}/service_payments.parquet").count()

@@ -175,8 +175,9 @@ def retail_payments_summary(spark: SparkSession, data_dir: str, cfg: RetailConfi
 
 @job
 def payments_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """The payments fact (retail summary; salon payments when an export is given)."""
-    return payments.payments_fact(retail_payments_summary(spark, data_dir, cfg), None, cfg)
+    """Retail and salon payments in one fact."""
+    t = _t(spark, data_dir, "service_payments", "store_register")
+    return payments.payments_fact(retail_payments_summary(spark, data_dir, cfg), t["service_payments"], t["store_register"], cfg)
 
 
 # Customers --------------------------------------------------------------------
@@ -227,8 +228,8 @@ def customer_contact_flags(spark: SparkSession, data_dir: str, cfg: RetailConfig
 
 
 def _customer_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
-    t = _t(spark, data_dir, "shoppers", "service_tickets")
-    return customers.customer_dim(t["shoppers"], _sales(spark, data_dir, cfg), t["service_tickets"], cfg)
+    t = _t(spark, data_dir, "shoppers", "store_register", "service_customers")
+    return customers.customer_dim(t["shoppers"], _sales(spark, data_dir, cfg), t["store_register"], t["service_customers"], cfg)
 
 
 @job
@@ -263,10 +264,18 @@ def clean_products(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAU
     return products.clean_products(_t(spark, data_dir, "products")["products"])
 
 
+def _registers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "registers")["registers"]
+
+
+def _sale_span(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
+    return products.product_sale_span(_retail_ledger(spark, data_dir, cfg))
+
+
 @job
 def product_sale_span(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """First and last ledger sale time per product."""
-    return products.product_sale_span(_retail_ledger(spark, data_dir, cfg))
+    return _sale_span(spark, data_dir, cfg)
 
 
 @job
@@ -278,14 +287,13 @@ def product_class(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAUL
 @job
 def product_profile(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Cleaned products with first sale and label."""
-    span = products.product_sale_span(_retail_ledger(spark, data_dir, cfg))
-    return products.product_profile(_t(spark, data_dir, "products")["products"], span, cfg)
+    return products.product_profile(_t(spark, data_dir, "products")["products"], _sale_span(spark, data_dir, cfg), cfg)
 
 
 def _product_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
-    t = _t(spark, data_dir, "products", "inventory_counts", "service_tickets")
-    return products.product_dim(t["products"], products.product_class(t["inventory_counts"]), None,
-                                t["service_tickets"], cfg)
+    t = _t(spark, data_dir, "products", "inventory_counts")
+    return products.product_dim(t["products"], _sale_span(spark, data_dir, cfg), products.product_class(t["inventory_counts"]),
+                                _registers(spark, data_dir), cfg)
 
 
 @job
@@ -319,7 +327,7 @@ def stock_fact(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT)
 @job
 def warehouse_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """The warehouse dimension."""
-    return stock.warehouse_dim(_positions(spark, data_dir, cfg), None, cfg)
+    return stock.warehouse_dim(_positions(spark, data_dir, cfg), _registers(spark, data_dir), cfg)
 
 
 @job
@@ -327,7 +335,7 @@ def stock_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     """Stock positions with product attributes and warehouse name."""
     positions = _positions(spark, data_dir, cfg)
     clean = products.clean_products(_t(spark, data_dir, "products")["products"])
-    return views.stock_by_product(positions, clean, stock.warehouse_dim(positions, None, cfg))
+    return views.stock_by_product(positions, clean, stock.warehouse_dim(positions, _registers(spark, data_dir), cfg))
 
 
 # Stores and other dimensions -------------------------------------------------
@@ -362,7 +370,7 @@ def store_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -
 
 def _seller_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
     svc = _t(spark, data_dir, "service_tickets")["service_tickets"]
-    return stores.seller_dim(_sales(spark, data_dir, cfg), svc, None, cfg)
+    return stores.seller_dim(_sales(spark, data_dir, cfg), svc, _registers(spark, data_dir), cfg)
 
 
 @job
@@ -372,7 +380,7 @@ def seller_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT)
 
 
 def _supplier_dim(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
-    return stores.supplier_dim(_t(spark, data_dir, "products")["products"], None, cfg)
+    return stores.supplier_dim(_t(spark, data_dir, "products")["products"], _registers(spark, data_dir), cfg)
 
 
 @job
@@ -512,7 +520,7 @@ def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     return views.sales_with_stock(
         _sales_fact(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
         _supplier_dim(spark, data_dir, cfg), stock.current_stock(positions, cfg),
-        stock.warehouse_dim(positions, None, cfg))
+        stock.warehouse_dim(positions, _registers(spark, data_dir), cfg))
 
 
 # Raw-layer loads ----------------------------------------------------------------

@@ -328,7 +328,7 @@ def sales_fact(retail: DataFrame, services: DataFrame, cfg: RetailConfig = DEFAU
         F.col("item_cost").alias("item_net_cost"),
         "sale_uid", "value_band", "month", "customer_key", "seller_key",
         F.col("store_code").alias("store_key"), "product_key",
-        F.lit(cfg.services_tag).alias("source_system"), F.lit("SERVICE SALE").alias("operation"),
+        F.lit(cfg.services_tag).alias("source_system"), F.lit("PRESTAÇÃO SERVIÇOS").alias("operation"),
         "discount_total", F.lit("service").alias("row_kind"),
     )
     return retail.select(*SALES_FACT_COLUMNS).unionByName(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
 from tillbook.functions import normalize_code, source_key, strip_hash
-from tillbook.operators import latest_per_key
+from tillbook.operators import latest_per_key, lookup
 
 DIRECTORY_COLUMNS = ("city", "state")
 PLACE_COLUMNS = ("chain", "latitude", "longitude", "cluster", "store_supervisor", "salon_supervisor", "area")
@@ -39,46 +39,44 @@ def store_dim(store_register: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFra
     return directory.select(key.alias("store_key"), key.alias("branch_code"), *directory.columns)
 
 
-def seller_dim(sales: DataFrame, service_tickets: DataFrame | None = None, sellers: DataFrame | None = None,
-               cfg: RetailConfig = DEFAULT) -> DataFrame:
+def _names(register: DataFrame, tag: str) -> DataFrame:
+    """Per key the smallest name, cleaned, and how many different ones the register gives it."""
+    name = F.upper(F.btrim("name"))
+    return register.groupBy(source_key(tag, normalize_code("code")).alias("seller_key")).agg(
+        F.min(F.when(name != "", name)).alias("seller_name"), F.count_distinct(F.when(name != "", name)).alias("people"))
+
+
+def seller_dim(sales: DataFrame, service_tickets: DataFrame, registers: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Retail sellers and salon professionals, one row per ``<source>||<code>`` key.
 
-    Retail codes are normalised.  ``sellers`` (code, name) names retail
-    sellers; a code with several names keeps the smallest.  Codes come from
-    the sales themselves, so every seller in the fact has a row.
+    Every seller in the sales or in a register has a row.  Stores number their
+    sellers anew, so one retail code can mean several people: ``seller_name`` is
+    then the smallest of their names, and ``people`` tells how many there are
+    (0 for a seller without a name).  Names are trimmed and upper-cased.
     """
-    retail_codes = sales.select(F.col("seller_code")).filter(F.col("seller_code").isNotNull()).distinct()
-    if sellers is not None:
-        names = sellers.select(normalize_code("code").alias("seller_code"), F.col("name").alias("seller_name"))
-        retail = retail_codes.join(names, "seller_code", "full_outer")
-    else:
-        retail = retail_codes.withColumn("seller_name", F.lit(None).cast("string"))
-    retail = retail.select(source_key(cfg.retail_tag, "seller_code").alias("seller_key"),
-                           F.lit(cfg.retail_tag).alias("source_system"), "seller_code", "seller_name")
-    frames = [retail]
-    if service_tickets is not None:
-        pros = (service_tickets.select(F.col("professional_code").alias("seller_code"))
-                .filter(F.col("seller_code").isNotNull()).distinct())
-        frames.append(pros.select(source_key(cfg.services_tag, "seller_code").alias("seller_key"),
-                                  F.lit(cfg.services_tag).alias("source_system"), "seller_code",
-                                  F.lit(None).cast("string").alias("seller_name")))
-    both = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-    return latest_per_key(both, ["seller_key"], [], tiebreak=["seller_name", "seller_code"])
-
-
-def supplier_dim(products: DataFrame, suppliers: DataFrame | None = None,
-                 cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Suppliers keyed ``RETAIL||<code>`` with their source tag.
-
-    ``suppliers`` carries the supplier register (code and attributes); the
-    codes named by the product master are always present, so every product
-    finds its supplier row.
+    parts = []
+    for tag, kind, seen in ((cfg.retail_tag, "SELLER", sales.select("seller_code")),
+                            (cfg.services_tag, "PROFESSIONAL", service_tickets.select(F.col("professional_code").alias("seller_code")))):
+        register = registers.where(F.col("kind") == kind)
+        codes = seen.union(register.select(normalize_code("code"))).where("seller_code is not null").distinct()
+        keyed = codes.select(source_key(tag, "seller_code").alias("seller_key"), F.lit(tag).alias("source_system"), "seller_code")
+        parts.append(lookup(keyed, _names(register, tag), "seller_key"))
+    return parts[0].unionByName(parts[1]).withColumn("people", F.coalesce("people", F.lit(0)))
+
+
+def supplier_dim(products: DataFrame, registers: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Suppliers keyed ``RETAIL||<code>`` with name, place, status and registration time.
+
+    The salon's services have one generic supplier.  Suppliers that only the
+    product master names keep a row, without attributes.
     """
-    codes = (products.select(normalize_code("supplier_code").alias("supplier_code"))
-             .filter(F.col("supplier_code").isNotNull()).distinct())
-    if suppliers is not None:
-        register = suppliers.withColumn("supplier_code", normalize_code("code")).drop("code")
-        codes = codes.join(register, "supplier_code", "full_outer")
-        codes = latest_per_key(codes, ["supplier_code"], [])
-    return codes.select(source_key(cfg.retail_tag, "supplier_code").alias("supplier_key"),
-                        F.lit(cfg.retail_tag).alias("source_system"), *codes.columns)
+    register = registers.where(F.col("kind") == "SUPPLIER").select(
+        normalize_code("code").alias("supplier_code"), F.upper("name").alias("supplier_name"), "city", "state",
+        F.upper("status").alias("status"), "registered_at")
+    codes = products.select(normalize_code("supplier_code").alias("supplier_code")).union(register.select("supplier_code")) \
+        .where("supplier_code is not null").distinct()
+    retail = lookup(codes, latest_per_key(register, ["supplier_code"], []), "supplier_code")
+    generic = products.sparkSession.range(1).select(F.lit("GENERICO").alias("supplier_code"))
+    both = retail.withColumn("source_system", F.lit(cfg.retail_tag)).unionByName(
+        generic.withColumn("source_system", F.lit(cfg.services_tag)), allowMissingColumns=True)
+    return both.select(F.concat_ws("||", "source_system", "supplier_code").alias("supplier_key"), "source_system", *retail.columns)

@@ -41,6 +41,13 @@ INPUT_SCHEMAS = {
                     "last_cost decimal(18,2), last_issue_at timestamp_ntz, last_receipt_at timestamp_ntz, "
                     "first_receipt_at timestamp_ntz",
     "inventory_counts": "store_group string, product_class string, product_code string, counted_at timestamp_ntz",
+    "registers": "kind string, code string, name string, store_code string, city string, state string, status string, "
+                 "registered_at timestamp_ntz, category string, subcategory string",
+    "service_customers": "code string, name string, sex string, city string, state string, country string, "
+                         "phone_area string, phone string, mobile_area string, mobile string, email string, "
+                         "signup_store string, signed_up_at timestamp_ntz, born_at timestamp_ntz",
+    "service_payments": "terminal string, entry_code string, store_code string, acquirer string, payment_type string, "
+                        "method string, instalments string, posted_at string, amount string",
     "payables": "store_code string, invoice_no bigint, account_code bigint, issued_at timestamp_ntz, "
                 "due_at timestamp_ntz, settled_at timestamp_ntz, invoice_amount decimal(18,2), "
                 "paid_amount decimal(18,2), deleted string, cancelled string",
