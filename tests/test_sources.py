@@ -18,7 +18,7 @@ from tillbook.sources import (
     write_table,
 )
 from tillbook.plans.loads import load_full, load_keyed
-from tillbook.sources.sinks import read_raw
+from tillbook.sources import read_raw
 
 L = dt.datetime(2025, 1, 1)
 

@@ -70,7 +70,7 @@ def test_parse_local_decimals_skips_absent_columns(spark):
 
 def test_load_snapshot_chooses_merge_by_keys(spark, scratch):
     from tillbook.sources import load_snapshot
-    from tillbook.sources.sinks import read_raw
+    from tillbook.sources import read_raw
     df = spark.createDataFrame([("1", "b"), ("1", "a")], "code string, name string")
     at = dt.datetime(2025, 1, 1)
     assert load_snapshot(df, f"{scratch}/full", at)

@@ -32,7 +32,8 @@ from tillbook.plans import (
 )
 from tillbook.session import run_folder
 from tillbook.schemas import input_schema
-from tillbook.sources import write_stage
+from tillbook.sources import merge_actions, write_stage
+from tillbook.sources.sinks import dedupe_snapshot
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text
 from tillbook.operators import filter_trailing
@@ -601,6 +602,14 @@ def load_inventory_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig
     return _load_keyed(spark, data_dir, "inventory_counts", cfg, target)
 
 
+@job
+def snapshot_merge_actions(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Per shopper code, whether loading the snapshot inserts, updates, deletes or keeps it."""
+    t = _t(spark, data_dir, "previous_shoppers", "shoppers")
+    keys, order = loads.KEYED_SNAPSHOTS["shoppers"]
+    return merge_actions(t["previous_shoppers"], dedupe_snapshot(t["shoppers"], keys, order), keys).select(*keys, "action")
+
+
 @job
 def export_csv_snapshot(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Write the store register as a dated export and read it back through the spreadsheet loader."""

@@ -19,10 +19,11 @@ from tillbook.sources import (
     load_keyed_snapshot,
     read_csv_folder,
     read_latest_csv,
+    read_raw,
     write_csv_snapshot,
     write_table,
 )
-from tillbook.sources.sinks import read_raw, table_schema, with_load_time
+from tillbook.sources.sinks import table_schema, with_load_time
 
 # Money columns of the salon export, written in local notation (1.234,56).
 SALON_MONEY_COLUMNS = ("billed_amount", "commission", "discount")

@@ -40,12 +40,6 @@ def table_schema(spark: SparkSession, path: str) -> StructType | None:
         raise
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw-layer table without its year partition column."""
-    df = spark.read.parquet(path)
-    return df.drop(LOAD_YEAR_COL) if LOAD_YEAR_COL in df.columns else df
-
-
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str | Column] = ()) -> None:
     """Create the table at ``path`` from ``df``; a partition expression becomes its own column."""
     writer_df, names = _partitioned(df, partition_by)
@@ -165,34 +159,6 @@ def load_full_snapshot(snapshot: DataFrame, target: str, loaded_at: dt.datetime)
     return True
 
 
-def load_keyed_snapshot(snapshot: DataFrame, target: str, keys: Sequence[str], loaded_at: dt.datetime,
-                        order: Sequence[str] | None = None) -> bool:
-    """Merge a keyed snapshot into the raw table at ``target`` so that it mirrors the snapshot.
-
-    A missing key column is an error; an empty snapshot writes nothing.  The
-    snapshot is deduplicated on the keys with a deterministic winner.  The
-    merge replaces present keys, inserts new ones and deletes keys absent
-    from the snapshot, so its result is exactly the deduplicated snapshot:
-    the write is an overwrite with it, which never reads the table it
-    replaces.  ``merge_actions`` lists what changed per key.
-    """
-    _require_columns(snapshot, keys)
-    if snapshot.isEmpty():
-        return False
-    merged = with_load_time(dedupe_snapshot(snapshot, keys, order), loaded_at)
-    write_table(merged, target, "overwrite", partition_by=[F.year(LOAD_COL)])
-    return True
-
-
-
-def load_snapshot(snapshot: DataFrame, target: str, loaded_at: dt.datetime, keys: Sequence[str] = (),
-                  order: Sequence[str] | None = None) -> bool:
-    """Load a database snapshot: merged by ``keys`` when given, else replacing the whole table."""
-    if keys:
-        return load_keyed_snapshot(snapshot, target, keys, loaded_at, order)
-    return load_full_snapshot(snapshot, target, loaded_at)
-
-
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table to ``path`` and return it read back.
 
