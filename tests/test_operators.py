@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tillbook.operators import join_lines, latest_per_key, lookup, stack_slices, with_group_share
+from tillbook.operators import hot_keys, join_lines, latest_per_key, lookup, stack_slices, with_group_share
 from tillbook.operators.filters import trailing_start
 
 
@@ -75,20 +75,31 @@ def test_trailing_start():
     assert trailing_start(dt.date(2025, 3, 31), 1, inclusive=True) == dt.date(2025, 2, 28)
 
 
-def test_lookup_spread_splits_a_hot_key(spark):
+def test_hot_keys_are_those_with_a_large_share(spark):
+    fact = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string")).alias("k"))
+    expected = spark.sql("select xxhash64('hot') as h").first().h
+    assert hot_keys(fact, "k") == [expected] and hot_keys(fact.limit(0), "k") == []
+
+
+def test_lookup_spreads_hot_keys_and_no_others(spark):
     fact = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
         F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"), F.col("id"))
-    dim = spark.createDataFrame([("hot", "H"), ("k1", "one")], "k string, name string")
+    names = [("hot", "H")] + [(f"k{i}", f"name {i}") for i in range(1, 900, 3)]
+    dim = spark.createDataFrame(names, "k string, name string")
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = lookup(fact, dim, "k", spread=8)
-        assert out.count() == 3000
+        hot = hot_keys(fact, "k")
+        out = lookup(fact, dim, "k", hot=hot)
+        assert out.columns == ["k", "id", "name"] and out.count() == 3000
         assert out.filter(F.col("name") == "H").count() == 1000
-        assert out.filter(F.col("name") == "one").count() == 1
-        hot = out.filter(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().collect()
-        assert len(hot) > 1
+        assert out.filter(F.col("name").startswith("name")).count() == 300
+        tasks = [r["count"] for r in out.filter(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().collect()]
+        assert len(tasks) == 4 and max(tasks) < 500  # all tasks of the test session
+        # asked from the other side: each dimension row meets one salt, the hot one all of them
+        repeated = lookup(dim, dim.select("k", F.col("name").alias("again")), "k", hot=hot)
+        assert repeated.count() == len(names)
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)

@@ -3,6 +3,7 @@
 from tillbook.operators.conform import clean_headers, conform, fill_defaults, parse_local_decimals
 from tillbook.operators.filters import filter_period, filter_trailing
 from tillbook.operators.joins import (
+    hot_keys,
     join_lines,
     lookup,
     map_codes,
@@ -18,6 +19,7 @@ __all__ = [
     "fill_defaults",
     "filter_period",
     "filter_trailing",
+    "hot_keys",
     "join_lines",
     "latest_per_key",
     "lookup",

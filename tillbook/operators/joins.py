@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType
 # Rows whose lookup key is NULL can never match; when the join shuffles they
 # are spread over this many hash buckets instead of landing in one task.
 NULL_KEY_BUCKETS = 256
+# Tasks that share the rows of a hot key.
+HOT_TASKS = 16
 # The salt hashes this many leading non-key columns; few enough that the
 # scan still reads only the columns the query needs.
 SALT_COLUMNS = 4
@@ -25,6 +28,19 @@ def _salt_of(dtype: DataType, salt: Column) -> Column | None:
     return None
 
 
+def hot_keys(df: DataFrame, *keys: str | Column, share: float = 0.01) -> list[int]:
+    """Hashes of the keys that hold at least ``share`` of the rows, for the ``hot`` of :func:`lookup`.
+
+    A frequent-items sketch reads the key columns once.  At most ``1 / share`` keys can
+    be that frequent, so the list stays short whatever the table holds.  Rows with a NULL key don't count.
+    """
+    present = reduce(lambda a, b: a & b, [(F.col(k) if isinstance(k, str) else k).isNotNull() for k in keys])
+    most = int(1 / share)
+    found = df.where(present).select(F.xxhash64(*keys).alias("key")) \
+        .agg(F.expr(f"approx_top_k(key, {most}, {64 * most})").alias("top"), F.count("key").alias("n")).first()
+    return [item.item for item in found.top or [] if item["count"] >= share * found.n]
+
+
 def _pairs(on: str | Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
     if isinstance(on, str):
         return [(on, on)]
@@ -34,7 +50,7 @@ def _pairs(on: str | Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]
 
 
 def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str, str],
-           cols: Sequence[str] | Mapping[str, str] | None = None, how: str = "left", spread: int = 1) -> DataFrame:
+           cols: Sequence[str] | Mapping[str, str] | None = None, how: str = "left", hot: Sequence[int] = ()) -> DataFrame:
     """Attach attributes of ``dim`` to ``df`` by equal keys.
 
     ``on`` names the key columns, or maps ``df`` columns to ``dim`` columns.
@@ -46,10 +62,9 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
     size measured while running, are small enough, and shuffles otherwise.
     So that a shuffle stays even, rows of a left join whose key is NULL take a
     salted key spread over ``NULL_KEY_BUCKETS`` values, and a guard keeps them
-    from matching.  ``spread`` above 1 also splits hot keys: each ``df`` row
-    takes one of ``spread`` salts from a hash of its columns and every ``dim``
-    row is repeated once per salt, so a key holding a third of the rows is
-    worked on by ``spread`` tasks.
+    from matching.  ``hot`` lists keys that hold a large share of the rows
+    (:func:`hot_keys`): their ``df`` rows are dealt to ``HOT_TASKS`` salts, and only
+    their ``dim`` rows are repeated, once per salt.
     """
     pairs = _pairs(on)
     if cols is None:
@@ -72,9 +87,11 @@ def lookup(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Mapping[str,
         s: F.coalesce(F.col(l), _salt_of(df.schema[l].dataType, salt)) for (l, _), s in zip(pairs, salted)})
     cond = [F.col(s) == F.col(t) for s, t in zip(salted, tmp_keys)]
     cond += [F.col(l).isNotNull() for l, _ in pairs]
-    if spread > 1:
-        left = left.withColumn("__ls", F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(spread)))
-        right = right.withColumn("__rs", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
+    if hot:
+        own = F.xxhash64(*[F.col(l) for l, _ in pairs]).isin(list(hot))
+        other = F.xxhash64(*[F.col(t).cast(df.schema[l].dataType) for (l, _), t in zip(pairs, tmp_keys)]).isin(list(hot))
+        left = left.withColumn("__ls", F.when(own, F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(HOT_TASKS))).otherwise(0))
+        right = right.withColumn("__rs", F.explode(F.when(other, F.sequence(F.lit(0), F.lit(HOT_TASKS - 1))).otherwise(F.array(F.lit(0)))))
         cond.append(F.col("__ls") == F.col("__rs"))
         salted += ["__ls", "__rs"]
     return left.join(right, cond, how).drop(*salted, *tmp_keys)
@@ -102,16 +119,19 @@ def join_lines(headers: DataFrame, lines: DataFrame, match: str = "day",
 
     ``match='day'`` also requires the same calendar date of the two times;
     ``match='instant'`` requires equal times.  Series is not part of the key.
-    Codes are compared as stored.  Both sides are large, so this is a
-    shuffle (sort-merge) join on the full composite key.
+    Codes are compared as stored.
+
+    Both sides are large and meet by the keys alone; the times are compared behind the
+    join.  So tables stored in buckets of these keys (``sources.write_bucketed``)
+    join without a shuffle, and others shuffle once.
     """
     h = headers.alias("h")
     ln = lines.alias("l")
     cond = [F.col(f"h.{k}") == F.col(f"l.{k}") for k in keys]
     if match == "day":
-        cond.append(F.to_date(F.col(f"h.{header_time}")) == F.to_date(F.col(f"l.{line_time}")))
+        cond.append(F.date_diff(F.col(f"h.{header_time}"), F.col(f"l.{line_time}")) == 0)
     elif match == "instant":
-        cond.append(F.col(f"h.{header_time}") == F.col(f"l.{line_time}"))
+        cond.append(F.col(f"l.{line_time}").between(F.col(f"h.{header_time}"), F.col(f"h.{header_time}")))
     else:
         raise ValueError(f"unknown match {match!r}")
     return h.join(ln, cond, "inner")
@@ -130,23 +150,17 @@ def with_group_share(df: DataFrame, keys: Sequence[str], value: str, total: str
         share, F.try_divide(F.col(value).cast("double"), F.col(total).cast("double")))
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple], spread: Mapping[str, int] | None = None) -> DataFrame:
-    """Chain left lookups.  Each entry is ``(dim, on, prefix)``, then a salt count if need be; ``spread`` maps prefixes to theirs.
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, Mapping[str, str], str]],
+              hot: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+    """Chain left lookups.  Each entry is ``(dim, on, prefix)``; ``hot`` maps fact columns to their hot keys.
 
     Attribute columns of a dimension are renamed ``<prefix><name>`` (or
     ``<prefix>dim_<name>`` when that is taken) so that names never clash; a later entry may key on an attribute an earlier one
-    added (a product's supplier, for instance).
+    added.  The hot keys of a lookup by several columns stand under their names joined by commas.
     """
     out = fact
-    for dim, on, prefix, *salts in dims:
-        pairs = _pairs(on)
-        right_keys = {r for _, r in pairs}
+    for dim, on, prefix in dims:
         taken = set(out.columns)
-        attrs = {}
-        for c in dim.columns:
-            if c in right_keys:
-                continue
-            name = f"{prefix}{c}"
-            attrs[c] = name if name not in taken else f"{prefix}dim_{c}"
-        out = lookup(out, dim, dict(pairs), attrs, spread=salts[0] if salts else (spread or {}).get(prefix, 1))
+        attrs = {c: f"{prefix}{c}" if f"{prefix}{c}" not in taken else f"{prefix}dim_{c}" for c in dim.columns if c not in on.values()}
+        out = lookup(out, dim, on, attrs, hot=(hot or {}).get(",".join(on), ()))
     return out

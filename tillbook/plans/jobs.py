@@ -33,10 +33,10 @@ from tillbook.plans import (
 from tillbook.session import run_folder
 from tillbook.schemas import input_schema
 from tillbook.sources import merge_actions, write_stage
-from tillbook.sources.sinks import dedupe_snapshot
+from tillbook.sources.sinks import dedupe_snapshot, write_counted
 from tillbook.streaming import run_monthly_revenue
-from tillbook.functions import normalize_code, parse_timestamp_text
-from tillbook.operators import filter_trailing
+from tillbook.functions import normalize_code, parse_timestamp_text, source_key
+from tillbook.operators import filter_trailing, hot_keys
 from tillbook.plans.sales import retail_sales
 from tillbook.sources import read_tables
 from tillbook.sources.tables import table_path
@@ -111,8 +111,9 @@ def sales_archive(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAUL
 
 @job
 def archive_slice_counts(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
-    """Row counts of the archive slices and their total."""
-    return ledger.archive_slice_counts(_archive(spark, data_dir, cfg))
+    """Write the archive to the run's folder and return the row counts of its slices, taken while writing."""
+    counts = write_counted(_archive(spark, data_dir, cfg), f"{run_folder(spark, 'archive')}/sales_archive", ledger.archive_slices())
+    return spark.createDataFrame(list(counts.items()), "slice string, row_count bigint")
 
 
 def _retail_ledger(spark: SparkSession, data_dir: str, cfg: RetailConfig) -> DataFrame:
@@ -485,25 +486,41 @@ def pnl_by_hierarchy(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
 
 # Reporting views --------------------------------------------------------------
 
+def _hot(spark: SparkSession, data_dir: str, cfg: RetailConfig, *keys: str) -> dict[str, list[int]]:
+    """Hot keys of the sales fact, measured on the raw ticket tables."""
+    t = _t(spark, data_dir, "tickets", "ticket_lines")
+    product, store = source_key(cfg.retail_tag, normalize_code("product_code")), normalize_code("store_code")
+    measured = {
+        "customer_key": lambda: hot_keys(t["tickets"], source_key(cfg.retail_tag, normalize_code("customer_code"))),
+        "seller_key": lambda: hot_keys(t["tickets"], source_key(cfg.retail_tag, normalize_code("seller_code"))),
+        "product_key": lambda: hot_keys(t["ticket_lines"], product),
+        "product_key,store_key": lambda: hot_keys(t["ticket_lines"], product, store),
+    }
+    return {key: measured[key]() for key in keys}
+
+
 @job
 def sales_by_customer(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with customer and store attributes."""
     customers_ = _customer_dim(spark, data_dir, cfg)
-    return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), customers_, _store_dim(spark, data_dir, cfg))
+    return views.sales_by_customer(_sales_fact(spark, data_dir, cfg), customers_, _store_dim(spark, data_dir, cfg),
+                                   _hot(spark, data_dir, cfg, "customer_key"))
 
 
 @job
 def sales_by_product(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with product and store attributes."""
     products_ = _product_dim(spark, data_dir, cfg)
-    return views.sales_by_product(_sales_fact(spark, data_dir, cfg), products_, _store_dim(spark, data_dir, cfg))
+    return views.sales_by_product(_sales_fact(spark, data_dir, cfg), products_, _store_dim(spark, data_dir, cfg),
+                                  _hot(spark, data_dir, cfg, "product_key"))
 
 
 @job
 def sales_by_seller(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Sales rows with seller and store attributes."""
     sellers = _seller_dim(spark, data_dir, cfg)
-    return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), sellers, _store_dim(spark, data_dir, cfg))
+    return views.sales_by_seller(_sales_fact(spark, data_dir, cfg), sellers, _store_dim(spark, data_dir, cfg),
+                                 _hot(spark, data_dir, cfg, "seller_key"))
 
 
 @job
@@ -511,7 +528,7 @@ def sales_by_date_supplier(spark: SparkSession, data_dir: str, cfg: RetailConfig
     """Sales rows with calendar, store, product and supplier attributes."""
     return views.sales_by_date_supplier(
         _sales_fact(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
-        _supplier_dim(spark, data_dir, cfg))
+        _supplier_dim(spark, data_dir, cfg), _hot(spark, data_dir, cfg, "product_key"))
 
 
 @job
@@ -521,7 +538,8 @@ def sales_with_stock(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     return views.sales_with_stock(
         _sales_fact(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg), _product_dim(spark, data_dir, cfg),
         _supplier_dim(spark, data_dir, cfg), stock.current_stock(positions, cfg),
-        stock.warehouse_dim(positions, _registers(spark, data_dir), cfg))
+        stock.warehouse_dim(positions, _registers(spark, data_dir), cfg),
+        _hot(spark, data_dir, cfg, "product_key", "product_key,store_key"))
 
 
 # Raw-layer loads ----------------------------------------------------------------

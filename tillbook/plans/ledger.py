@@ -11,6 +11,7 @@ item measures at once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ from tillbook.functions import (
     value_band,
 )
 from tillbook.operators import filter_period, join_lines, map_codes
-from tillbook.operators.sets import count_slices
 
 MONEY = DecimalType(18, 2)
 HEADER_CODES = ("store_code", "sale_code", "series", "customer_code", "seller_code")
@@ -63,9 +63,6 @@ SALES_FACT_COLUMNS = (
        "discount_total", "row_kind")
 )
 
-ARCHIVE_SLICES = ("headers_2019", "headers_2020", "items_2019", "items_2020_h1", "items_2020_h2",
-                  "returns_2019", "returns_2020")
-
 
 def _zero(c: str) -> Column:
     dtype = IntegerType() if c in HEADER_QTY else MONEY
@@ -149,20 +146,20 @@ def sales_archive(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: D
     return headers.unionByName(stacked_line_rows(tickets, ticket_lines, ticket_returns, start, end, end, None))
 
 
-def archive_slice_counts(archive: DataFrame) -> DataFrame:
-    """Row count of each archive slice (headers by year, sold lines by half-year, returns by year) and the total.
+def archive_slices() -> dict[str, Column]:
+    """The archive's slices: headers by year, sold lines by year and half-year, returns by year; and all rows as ``total``."""
+    year, half = F.year("sold_at"), F.when(F.month("sold_at") <= 6, 1).otherwise(2)
 
-    One aggregation over the archive; all seven slices appear, 0 when empty.
-    """
-    year = F.year("sold_at")
-    half = F.when(F.month("sold_at") <= 6, F.lit("h1")).otherwise(F.lit("h2"))
-    label = (
-        F.when(F.col("row_kind") == "header", F.concat(F.lit("headers_"), year.cast("string")))
-        .when((F.col("row_kind") == "item") & (year == 2020), F.concat(F.lit("items_2020_"), half))
-        .when(F.col("row_kind") == "item", F.concat(F.lit("items_"), year.cast("string")))
-        .otherwise(F.concat(F.lit("returns_"), year.cast("string")))
-    )
-    return count_slices(archive.withColumn("slice", label), ARCHIVE_SLICES)
+    def rows(kind: str, *conditions: Column) -> Column:
+        return reduce(lambda a, b: a & b, conditions, F.col("row_kind") == kind)
+
+    return {
+        "headers_2019": rows("header", year == 2019), "headers_2020": rows("header", year == 2020),
+        "items_2019": rows("item", year == 2019),
+        "items_2020_h1": rows("item", year == 2020, half == 1), "items_2020_h2": rows("item", year == 2020, half == 2),
+        "returns_2019": rows("return", year == 2019), "returns_2020": rows("return", year == 2020),
+        "total": F.lit(True),
+    }
 
 
 def _derive(rows: DataFrame, cfg: RetailConfig) -> DataFrame:

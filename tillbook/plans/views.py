@@ -4,43 +4,44 @@ Each view is a chain of left lookups with no filter or aggregate, so every
 fact row appears once (``sales_with_stock`` once per warehouse holding the
 product).  Attribute columns carry a prefix naming their dimension.
 Small dimensions are broadcast; the others shuffle with NULL keys (every
-header row has no product) and hot keys spread over many tasks.
+header row has no product) spread over many tasks.  So are the rows of hot
+keys, such as the walk-in customer: ``hot`` lists them by fact column, as
+``operators.hot_keys`` finds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import star_join
 from tillbook.plans.calendar import calendar_attributes
 
-# Salt counts by attribute prefix.  The walk-in customer, a flagship store's
-# sellers, the best-selling products, their suppliers and their stock each hold
-# a large share of the sales rows.
-HOT_KEYS = {"customer_": 16, "seller_": 16, "product_": 16, "supplier_": 16, "stock_": 16}
+HotKeys = Mapping[str, Sequence[int]]
 
 
 def _fact(fact: DataFrame) -> DataFrame:
     return fact.drop("origin")
 
 
-def sales_by_customer(fact: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_customer(fact: DataFrame, customers: DataFrame, stores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every sales row with all customer and store attributes."""
     return star_join(_fact(fact), [(customers, {"customer_key": "customer_key"}, "customer_"),
-                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
+                                   (stores, {"store_key": "store_key"}, "store_")], hot)
 
 
-def sales_by_product(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_product(fact: DataFrame, products: DataFrame, stores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every sales row with all product and store attributes."""
     return star_join(_fact(fact), [(products, {"product_key": "product_key"}, "product_"),
-                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
+                                   (stores, {"store_key": "store_key"}, "store_")], hot)
 
 
-def sales_by_seller(fact: DataFrame, sellers: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_seller(fact: DataFrame, sellers: DataFrame, stores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every sales row with seller and store attributes."""
     return star_join(_fact(fact), [(sellers, {"seller_key": "seller_key"}, "seller_"),
-                                   (stores, {"store_key": "store_key"}, "store_")], HOT_KEYS)
+                                   (stores, {"store_key": "store_key"}, "store_")], hot)
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -49,30 +50,31 @@ def _dated(fact: DataFrame) -> DataFrame:
     return dated.withColumns({f"calendar_{name}": c for name, c in calendar_attributes("sale_date").items()})
 
 
-def sales_by_date_supplier(fact: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def _catalogue(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Products with their suppliers' attributes, named as in the views: the sales rows then need one lookup for both."""
+    own = products.select("product_key", *[F.col(c).alias(f"product_{c}") for c in products.columns if c != "product_key"])
+    return star_join(own, [(suppliers, {"product_supplier_key": "supplier_key"}, "supplier_")])
+
+
+def sales_by_date_supplier(fact: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
+                           hot: HotKeys | None = None) -> DataFrame:
     """Every sales row with calendar attributes, store, product and the product's supplier."""
-    return star_join(_dated(fact), [
-        (stores, {"store_key": "store_key"}, "store_"),
-        (products, {"product_key": "product_key"}, "product_"),
-        (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
-    ], HOT_KEYS)
+    return star_join(_dated(fact), [(stores, {"store_key": "store_key"}, "store_"),
+                                    (_catalogue(products, suppliers), {"product_key": "product_key"}, "")], hot)
 
 
 def sales_with_stock(fact: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
-                     stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+                     stock: DataFrame, warehouses: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each sales row with calendar, store, product, supplier, current stock per warehouse and warehouse.
 
     ``stock`` holds one row per product, store and warehouse, so a sales row
     appears once per warehouse that stocks its product in its store, and
     sales are never summed across warehouses.
     """
-    return star_join(_dated(fact), [
-        (stores, {"store_key": "store_key"}, "store_"),
-        (products, {"product_key": "product_key"}, "product_"),
-        (suppliers, {"product_supplier_key": "supplier_key"}, "supplier_"),
-        (stock, {"product_key": "product_key", "store_key": "store_key"}, "", HOT_KEYS["stock_"]),
-        (warehouses, {"warehouse_code": "warehouse_code"}, ""),
-    ], HOT_KEYS)
+    named = star_join(stock, [(warehouses, {"warehouse_code": "warehouse_code"}, "")])
+    return star_join(_dated(fact), [(stores, {"store_key": "store_key"}, "store_"),
+                                    (_catalogue(products, suppliers), {"product_key": "product_key"}, ""),
+                                    (named, {"product_key": "product_key", "store_key": "store_key"}, "")], hot)
 
 
 def stock_by_product(positions: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillbook.sources.sinks import (
     write_stage,
     write_table,
 )
-from tillbook.sources.tables import read_table, read_tables, sql_transform, table_path
+from tillbook.sources.tables import read_table, read_tables, sql_transform, table_path, write_bucketed
 
 __all__ = [
     "create_table",
@@ -29,6 +29,7 @@ __all__ = [
     "table_path",
     "with_load_time",
     "with_source_file",
+    "write_bucketed",
     "write_csv_snapshot",
     "write_stage",
     "write_table",

@@ -9,10 +9,10 @@ it again with the same input, also after a stop midway, leaves the same table.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -104,6 +104,13 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, slices: Mapping[str, Column]) -> dict[str, int]:
+    """Write a new table at ``path`` and return how many rows meet each condition, counted in the same pass."""
+    seen = Observation()
+    df.observe(seen, *[F.count_if(rows).alias(name) for name, rows in slices.items()]).write.mode("errorifexists").parquet(path)
+    return seen.get
+
+
 def _require_columns(df: DataFrame, keys: Sequence[str]) -> None:
     missing = [k for k in keys if k not in df.columns]
     if missing:

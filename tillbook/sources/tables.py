@@ -41,6 +41,15 @@ def read_table(spark: SparkSession, name: str, layers: Sequence[str]) -> DataFra
     raise LookupError(f"table {name!r} is in none of the layers {list(layers)}")
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Store ``df`` as a new catalog table in buckets sorted by ``keys``, and return it.
+
+    Tables with equally many buckets of the same keys join on them without a shuffle.
+    """
+    df.write.option("path", path).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def sql_transform(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Apply a user's SQL text to DataFrames bound by name; empty text is an error."""
     if not sql or not sql.strip():
