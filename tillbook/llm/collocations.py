@@ -38,7 +38,9 @@ SAMPLE_COUNT = 2
 UNKNOWN = "und"
 SIZE_MASK = 7
 #: A task hands on its counts when it holds this many phrases.
-HELD = 1_000_000
+HELD = 500_000
+#: Text that is looked at in one go; its phrases take many times its size.
+TEXT_BYTES = 256 << 10
 
 NOT_BLANK = np.ones(256, dtype=bool)
 NOT_BLANK[[32, 9]] = False
@@ -82,7 +84,7 @@ def _counted(batches: Iterator[pa.RecordBatch], phrases_of) -> Iterator[pa.Recor
 
     for batch in batches:
         names = batch.column(1).to_pylist()
-        for block in blocks(batch.column(0)):
+        for block in blocks(batch.column(0), TEXT_BYTES):
             _, words, piece, language = _words(block, names[block.first:block.last])
             held.append(np.unique(np.concatenate([held[0][0], *phrases_of(words, piece, language)]), return_counts=True))
             size += len(held[-1][0])
@@ -128,7 +130,7 @@ def _spell(wanted: np.ndarray, max_words: int):
         seen = np.zeros(0, np.int64)
         for batch in batches:
             names = batch.column(1).to_pylist()
-            for block in blocks(batch.column(0)):
+            for block in blocks(batch.column(0), TEXT_BYTES):
                 tokens, words, piece, language = _words(block, names[block.first:block.last])
                 keys, first, last = [], [], []
                 for n in range(max_words + 1):

@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing of Arrow text columns, for use inside tasks.
 
-Texts are handled as the UTF-8 bytes that Arrow already holds, a few
-megabytes at a time, so memory stays bounded whatever the batch holds; only
+Texts are handled as the UTF-8 bytes that Arrow already holds, about a
+megabyte at a time, so memory stays bounded whatever the batch holds; only
 a single text longer than a block makes a block longer.  Null texts count as
 empty.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 #: One random odd 64-bit number per byte value; words hash as polynomials over them.
