@@ -124,7 +124,7 @@ def _count_border(max_words: int, known: np.ndarray, new: np.ndarray):
 
 
 def _spell(wanted: np.ndarray, max_words: int):
-    """The words of phrases that pass the filter ``wanted``, once per task and about ``HELD`` phrases."""
+    """The words of phrases that pass the filter ``wanted``, once per task: it remembers 8 bytes for each phrase in its own texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
@@ -140,9 +140,9 @@ def _spell(wanted: np.ndarray, max_words: int):
                     first.append(at)
                     last.append(at + n)
                 keys, at = np.unique(np.concatenate(keys), return_index=True)
-                new = ~np.isin(keys, seen, assume_unique=True)
+                new = seen[np.minimum(np.searchsorted(seen, keys), len(seen) - 1)] != keys if len(seen) else np.ones(len(keys), bool)
                 keys, first, last = keys[new], np.concatenate(first)[at[new]], np.concatenate(last)[at[new]]
-                seen = np.union1d(seen, keys) if len(seen) < HELD else keys
+                seen = np.sort(np.concatenate([seen, keys]), kind="stable")  # merges two sorted runs
                 # the words again, each followed by one space
                 lengths = tokens.ends - tokens.starts
                 begins = np.concatenate([[0], np.cumsum(lengths + 1)])
