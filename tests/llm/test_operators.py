@@ -19,6 +19,7 @@ from tillbook.llm import (
     simhash,
     toxicity,
 )
+from tillbook.llm.text import blocks
 
 SCHEMA = "doc_id long, text string, _id string, bits int"  # the last two clash with names used inside
 rng = random.Random(5)
@@ -193,11 +194,30 @@ def test_class_model(docs, plain, empty):
     for i, (tokens, known, total, base) in brute.base_scores(plain, training).items():
         assert (found[i].n_tokens, found[i].n_known, model.tokens) == (tokens, known, total)
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
+    # the same scores when most words are joined instead of looked up
+    joined = class_lm.fit_classes(docs.where("doc_id % 4 <> 0"), clustered=50, classes=6, held=20)
+    np.testing.assert_allclose(joined.transitions, model.transitions)
+    for r in class_lm.score_texts(docs, joined).collect():
+        assert tuple(r) == pytest.approx(tuple(found[r.doc_id]))
     nothing = class_lm.fit_classes(empty)
     assert class_lm.score_texts(docs, nothing).where("isnan(score) or score is null").count() == 0
     assert class_lm.score_texts(empty, model).count() == 0
 
 
+def test_rare_words_join_the_class_of_their_like(spark):
+    names, verbs = [f"name{i}" for i in range(60)], [f"verb{i}" for i in range(60)]
+    often = [60 if i < 8 else 1 for i in range(60)]
+    texts = spark.createDataFrame([(" ".join(w for _ in range(20) for w in (
+        rng.choices(names, often)[0], rng.choices(verbs, often)[0])),) for _ in range(200)], "text string")
+    hashed = class_lm._words(next(blocks(pa.array([" ".join(names + verbs)]))))[1]
+    common = np.concatenate([hashed[:8], hashed[60:68]])
+    order, classes = np.argsort(common), np.repeat([0, 1], 8)
+    table = np.array([[1, 9000, 100], [9000, 1, 1], [1, 100, 1]])
+    found = dict(map(tuple, class_lm._best_classes(texts, common[order], classes[order], table).collect()))
+    assert len(found) > 80 and not set(common.tolist()) & set(found)
+    assert all(found.get(h, i // 60) == i // 60 for i, h in enumerate(hashed.tolist()))
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((10, 10))
     for a in range(8):

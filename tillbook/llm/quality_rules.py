@@ -16,15 +16,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.samples import bounded_sample
-
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 BUCKETS = 10_000
 #: Documents whose mean log ratio is lower are rejected.
 MIN_SCORE = -0.1
-#: At most so many trusted documents give the target's counts.
-TARGET_ROWS = 20_000
 WINDOW = 8
 
 
@@ -44,16 +40,15 @@ def _with_hashes(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_two", _joined("_one", 1))
 
 
-def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 target_rows: int = TARGET_ROWS) -> list[float]:
+def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """The log ratio of trusted to corpus probability of each bucket.
 
-    The corpus counts cover all documents; ``trusted`` lists ids, of which at
-    most ``target_rows`` are used.  Without any the weights are 0.
+    The corpus counts cover all documents, the target's all those whose ids
+    ``trusted`` lists.  Without any the weights are 0.
     """
-    target = bounded_sample(trusted.select(F.col(id_col).alias("_id")).dropna().distinct(), target_rows, "_id")
-    marked = docs.select(F.col(id_col).alias("_doc"), _words(F.col(text_col)).alias("_words")).join(
-        target, F.col("_doc") == F.col("_id"), "left")
+    target = trusted.select(F.col(id_col).alias("_id")).dropna().distinct()
+    marked = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(
+        target, F.col("_doc") == F.col("_id"), "left").select("_id", _words(F.col("_text")).alias("_words"))
     counts = _with_hashes(marked).select("_id", F.explode(F.concat("_one", "_two")).alias("gram")) \
         .groupBy(F.pmod("gram", F.lit(BUCKETS)).alias("bucket")).agg(F.count("*").alias("n"), F.count("_id").alias("target")).collect()
     total, chosen = sum(r["n"] for r in counts), sum(r["target"] for r in counts)
