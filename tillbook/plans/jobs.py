@@ -18,12 +18,15 @@ from tillbook.config import DEFAULT, RetailConfig
 from tillbook.plans import (
     affinity,
     calendar,
+    checks,
     customers,
     finance,
     ledger,
     loads,
     payments,
+    planning,
     products,
+    publish,
     reports,
     reviews,
     stock,
@@ -36,8 +39,8 @@ from tillbook.sources import merge_actions, write_stage
 from tillbook.sources.sinks import dedupe_snapshot, write_counted
 from tillbook.streaming import run_monthly_revenue
 from tillbook.functions import normalize_code, parse_timestamp_text, source_key
-from tillbook.operators import filter_trailing, hot_keys
-from tillbook.plans.sales import retail_sales
+from tillbook.operators import hot_keys
+from tillbook.plans.sales import retail_sales, sales_history
 from tillbook.sources import read_tables
 from tillbook.sources.tables import table_path
 
@@ -158,13 +161,7 @@ def salon_store_crosswalk(spark: SparkSession, data_dir: str, cfg: RetailConfig
 @job
 def sales_history_5y(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Ticket header sums per store and exact sale time over the trailing five years."""
-    t = _t(spark, data_dir, "tickets")["tickets"]
-    recent = filter_trailing(t, "sold_at", cfg.as_of, cfg.history_years * 12, inclusive=True)
-    money = ("gross_amount", "return_amount", "discount_amount", "net_amount")
-    qty = ("gross_qty", "return_qty", "net_qty")
-    return recent.groupBy(normalize_code("store_code").alias("store_code"), "sold_at").agg(
-        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in money],
-        *[F.sum(c).cast("bigint").alias(c) for c in qty])
+    return sales_history(_t(spark, data_dir, "tickets")["tickets"], cfg)
 
 
 # Payments ---------------------------------------------------------------------
@@ -716,3 +713,57 @@ def customer_identity_groups(spark: SparkSession, data_dir: str, cfg: RetailConf
 def products_bought_together(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Products found on one ticket, and how much more often than chance."""
     return affinity.products_bought_together(_t(spark, data_dir, "ticket_lines")["ticket_lines"])
+
+
+@job
+def sales_vs_prior_year(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Daily and year-to-date revenue per store beside the same weekdays a year earlier."""
+    t = _t(spark, data_dir, "service_tickets", "store_register")
+    return reviews.sales_vs_prior_year(_sales(spark, data_dir, cfg), t["service_tickets"], t["store_register"], cfg)
+
+
+# Planning and data checks ---------------------------------------------------------
+
+@job
+def replenishment_plan(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """What stores that run short get from the distribution centre, and what must be bought."""
+    return planning.replenishment_plan(stock_cover(spark, data_dir, cfg), cfg)
+
+
+@job
+def revenue_forecast(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Each store's revenue for the next three months, with a test on the last three."""
+    return planning.revenue_forecast(_t(spark, data_dir, "tickets")["tickets"], cfg)
+
+
+@job
+def salon_export_faults(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Missing, unreadable and misread cells of the salon exports."""
+    t = _t(spark, data_dir, "service_tickets", "service_payments", "store_register")
+    return checks.salon_export_faults(t["service_tickets"], t["service_payments"], t["store_register"])
+
+
+@job
+def unmatched_star_keys(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Rows of the facts and of the product dimension whose keys name no dimension row."""
+    products_, stores_ = _product_dim(spark, data_dir, cfg), _store_dim(spark, data_dir, cfg)
+    positions = _positions(spark, data_dir, cfg)
+    return checks.unmatched_keys([
+        ("sales_fact", _sales_fact(spark, data_dir, cfg), {
+            "customer_key": _customer_dim(spark, data_dir, cfg), "seller_key": _seller_dim(spark, data_dir, cfg),
+            "product_key": products_, "store_key": stores_}),
+        ("stock_fact", stock.stock_fact(positions, cfg), {
+            "product_key": products_, "store_key": stores_,
+            "warehouse_code": stock.warehouse_dim(positions, _registers(spark, data_dir), cfg)}),
+        ("product_dim", products_, {"supplier_key": _supplier_dim(spark, data_dir, cfg)})])
+
+
+# The reporting layer --------------------------------------------------------------
+
+@job
+def publish_star_schema(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT, target: str | None = None) -> DataFrame:
+    """Publish every fact, dimension and finance table to ``target`` (default a new folder) and count their rows."""
+    t = _t(spark, data_dir, "tickets", "ticket_lines", "ticket_returns", "service_tickets", "card_payments", "service_payments",
+           "shoppers", "service_customers", "products", "stock_levels", "inventory_counts", "payables", "registers",
+           "store_register", "accounts")
+    return publish.publish_star_schema(t, target or run_folder(spark, "published"), run_folder(spark, "stage"), cfg)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
 from tillbook.functions import normalize_code
-from tillbook.operators import filter_period
+from tillbook.operators import filter_period, filter_trailing
 
 SALE_CODES = ("store_code", "sale_code", "customer_code", "seller_code")
 
@@ -22,3 +22,13 @@ def retail_sales(tickets: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
     return filter_period(tickets, "sold_at", cfg.ledger_start).withColumns(
         {c: normalize_code(c) for c in SALE_CODES}
         | {"net_total": (F.col("net_amount") - F.col("return_amount")).cast("decimal(18,2)")})
+
+
+def sales_history(tickets: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
+    """Ticket header sums per store and exact sale time over the trailing years."""
+    recent = filter_trailing(tickets, "sold_at", cfg.as_of, cfg.history_years * 12, inclusive=True)
+    money = ("gross_amount", "return_amount", "discount_amount", "net_amount")
+    qty = ("gross_qty", "return_qty", "net_qty")
+    return recent.groupBy(normalize_code("store_code").alias("store_code"), "sold_at").agg(
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in money],
+        *[F.sum(c).cast("bigint").alias(c) for c in qty])
