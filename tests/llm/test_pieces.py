@@ -38,6 +38,21 @@ def test_long_runs_without_spaces_equal_the_library():
     assert time.monotonic() - start < 60
 
 
+def test_short_units_merge_together(monkeypatch):
+    own, calls, merge = pieces.load_pieces(MODEL), [], pieces._merge
+    monkeypatch.setattr(pieces, "_merge", lambda *args: calls.append(args) or merge(*args))
+    pieces.encode_texts(pa.array(["a bc def ghij klmno pqrstu vwxyzab cdefghij"]), own)
+    assert len(calls) == 1
+
+
+def test_encoding_hands_on_a_batch_in_parts():
+    own = pieces.load_pieces(MODEL)
+    texts = pa.array([t * 60 for t in random_texts(600)])
+    parts = list(pieces.encoded_parts(texts, own, pieces.Known()))
+    assert len(parts) > 2
+    assert pa.concat_arrays(parts).equals(pieces.encode_texts(texts, own))
+
+
 def test_decoding_holds_a_bounded_part(spark):
     own = pieces.load_pieces(MODEL)
     texts = [t * 60 for t in random_texts(300)]

@@ -2,7 +2,7 @@
 
 No piece spans the start of a run of spaces, so each run of spaces with the
 word behind it is a unit of its own.  Each distinct unit is encoded once, and
-units of equal length advance together as rows of an array: the hashes of
+units of similar length advance together as rows of an array: the hashes of
 their substrings probe the sorted keys of the pieces, and maxima over columns
 choose for all rows at once.
 
@@ -36,6 +36,10 @@ UNKNOWN_PENALTY = 10.0
 KNOWN_UNITS = 1_000_000
 #: Units longer than this merge one by one, from a queue.
 LONG_UNIT = 2000
+#: Units up to this length merge together; longer ones with those up to a quarter longer.
+SHORT_UNIT = 16
+#: Bytes of units that merge at a time.
+MERGED_BYTES = 200_000
 #: Piece ids that are decoded at a time.
 DECODED_IDS = 500_000
 #: The piece keys are looked up from an index over so many leading bits.
@@ -182,34 +186,34 @@ def _merge_long(unit: np.ndarray, pieces: Pieces) -> np.ndarray:
     return np.array(out, np.int32)
 
 
-def _merge(units: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`_viterbi`, for pieces that come from merges."""
-    n, length = units.shape
-    if length > LONG_UNIT:
-        found = [_merge_long(unit, pieces) for unit in units]
+def _merge(units: np.ndarray, lengths: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_viterbi`, for pieces that come from merges; each row holds a unit of its own length and any bytes behind it."""
+    n, width = units.shape
+    if width > LONG_UNIT:
+        found = [_merge_long(unit[:length], pieces) for unit, length in zip(units, lengths.tolist())]
         return np.concatenate(found), np.array([len(ids) for ids in found])
-    power, inverse = powers(length)
-    sums = np.zeros((n, length + 1), np.uint64)
-    np.cumsum(byte_codes()[units] * power[:length], axis=1, out=sums[:, 1:])
+    power, inverse = powers(width)
+    sums = np.zeros((n, width + 1), np.uint64)
+    np.cumsum(byte_codes()[units] * power[:width], axis=1, out=sums[:, 1:])
 
     def look_up(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return pieces.find(mix((sums[rows, ends] - sums[rows, starts]) * inverse[starts]))
 
     # Symbols begin as characters; column i of `ends` and `before` belongs to the symbol that starts at byte i.
-    first = (units & 0xC0) != 0x80
+    first = ((units & 0xC0) != 0x80) & (np.arange(width) < lengths[:, None])
     first[:, 0] = True
     rows, starts = np.nonzero(first)
     last = np.append(rows[1:] != rows[:-1], True)
-    after = np.where(last, length, np.append(starts[1:], length))
-    ends, before = np.full((n, length + 1), length, np.int32), np.full((n, length + 1), -1, np.int32)
+    after = np.where(last, lengths[rows], np.append(starts[1:], width))
+    ends, before = np.repeat(lengths.astype(np.int32)[:, None], width + 1, axis=1), np.full((n, width + 1), -1, np.int32)
     ends[rows, starts] = after
     before[rows[~last], after[~last]] = starts[~last]
-    scores = np.full((n, length), -np.inf)
+    scores = np.full((n, width), -np.inf)
 
     def score(rows: np.ndarray, starts: np.ndarray, right: np.ndarray) -> None:
         """How well the symbol at ``starts`` merges with the one at ``right``."""
         at, found = look_up(rows, starts, ends[rows, right])
-        scores[rows, starts] = np.where(found & (right < length), pieces.key_scores[at], -np.inf)
+        scores[rows, starts] = np.where(found & (right < lengths[rows]), pieces.key_scores[at], -np.inf)
 
     score(rows, starts, after)
     active = np.arange(n)
@@ -238,19 +242,21 @@ def _merge(units: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode_units(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each unit, one unit after the other, and the numbers of ids."""
-    search = _merge if pieces.merges else _viterbi
     order = np.argsort(lengths, kind="stable")
     out, counts, at = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
     while at < len(order):
         length = int(lengths[order[at]])
-        same = int(np.searchsorted(lengths, length, "right", sorter=order))
-        step = max(1, 2_000_000 // (length * min(length, len(pieces.widths) + 1)))
-        for first in range(at, same, step):
-            rows = starts[order[first:min(same, first + step)]]
-            ids, n = search(data[rows[:, None] + np.arange(length)], pieces)
+        width = max(SHORT_UNIT, min(length * 5 // 4, LONG_UNIT)) if pieces.merges and length <= LONG_UNIT else length
+        alike = int(np.searchsorted(lengths, width, "right", sorter=order))
+        width = int(lengths[order[alike - 1]])
+        step = max(1, MERGED_BYTES // width if pieces.merges else 2_000_000 // (width * min(width, len(pieces.widths) + 1)))
+        for first in range(at, alike, step):
+            rows = order[first:min(alike, first + step)]
+            units = data[np.minimum(starts[rows, None] + np.arange(width), len(data) - 1)]
+            ids, n = _merge(units, lengths[rows], pieces) if pieces.merges else _viterbi(units, pieces)
             out.append(ids)
             counts.append(n)
-        at = same
+        at = alike
     ids, counts = np.concatenate(out), np.concatenate(counts)
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
@@ -264,21 +270,30 @@ class Known:
 
     def __init__(self) -> None:
         self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys are new."""
+        if not len(self.keys):
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
 
     def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
-        keys = np.concatenate([self.keys, keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        """Add new units, sorted by key."""
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, at, counts)
         self.ids = np.concatenate([self.ids, ids])
 
 
 def encode_texts(texts: pa.Array, pieces: Pieces, known: Known | None = None) -> pa.Array:
     """The piece ids of each text; empty and null texts have none."""
-    known = known or Known()
-    parts = [pa.array([], pa.list_(pa.int32()))]
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded_parts(texts, pieces, known or Known())])
+
+
+def encoded_parts(texts: pa.Array, pieces: Pieces, known: Known) -> Iterator[pa.Array]:
+    """The result of :func:`encode_texts` in parts of about a block of text each, so that a batch is never held twice."""
     for block in blocks(texts):
         # every text begins with one space more
         some = np.diff(block.offsets) > 0
@@ -294,7 +309,7 @@ def encode_texts(texts: pa.Array, pieces: Pieces, known: Known | None = None) ->
         lengths = np.diff(np.append(starts, len(data)))
         keys = span_hashes(prefix_sums(data), starts, starts + lengths)
         keys, example, unit = np.unique(keys, return_index=True, return_inverse=True)
-        new = ~np.isin(keys, known.keys, assume_unique=True)
+        new = known.lacks(keys)
         known.add(keys[new], *_encode_units(data, starts[example[new]], lengths[example[new]], pieces))
         unit = np.searchsorted(known.keys, keys)[unit]
         at, counts = known.starts[unit], known.counts[unit]
@@ -303,8 +318,7 @@ def encode_texts(texts: pa.Array, pieces: Pieces, known: Known | None = None) ->
             known.__init__()
         of_text = np.searchsorted(starts, np.append(begins, len(data)))
         totals = np.concatenate([[0], np.cumsum(counts)])[of_text]
-        parts.append(lists(pa.array(ids), np.diff(totals)))
-    return pa.concat_arrays(parts)
+        yield lists(pa.array(ids), np.diff(totals))
 
 
 def decode_ids(ids: pa.Array, pieces: Pieces) -> pa.Array:
@@ -332,7 +346,7 @@ def encode(text: Column | str, pieces: Pieces) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Known()
         for texts in batches:
-            yield encode_texts(texts, pieces, known)
+            yield from encoded_parts(texts, pieces, known)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -344,6 +358,7 @@ def decode(ids: Column | str, pieces: Pieces) -> Column:
         for batch in batches:
             ends = np.cumsum(np.nan_to_num(batch.value_lengths().to_numpy(zero_copy_only=False)))
             cuts = np.unique(ends // DECODED_IDS, return_index=True)[1].tolist() or [0]
-            yield pa.concat_arrays([decode_ids(batch.slice(low, high - low), pieces) for low, high in zip(cuts, [*cuts[1:], len(batch)])])
+            for low, high in zip(cuts, [*cuts[1:], len(batch)]):
+                yield decode_ids(batch.slice(low, high - low), pieces)
 
     return F.arrow_udf(run, "string")(ids)
