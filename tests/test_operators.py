@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import hot_keys, join_lines, latest_per_key, lookup, stack_slices, with_group_share
 from tillbook.operators.filters import trailing_start
+from tillbook.operators.groups import connected_components
 
 
 def test_lookup_keeps_unmatched_and_null_keys(spark):
@@ -103,3 +104,19 @@ def test_lookup_spreads_hot_keys_and_no_others(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_components_gather_no_table_on_the_driver(spark, monkeypatch, capsys):
+    links = spark.createDataFrame([(500, i) for i in range(20)] + [(i, i + 1) for i in range(30, 60)] + [(None, 3), (7, None), (8, 8)], "a long, b long")
+    checkpoint = type(links).checkpoint
+
+    def shown(df):
+        done = checkpoint(df)
+        df.explain()  # joins as they ran: Spark may choose a broadcast only while running
+        return done
+
+    monkeypatch.setattr(type(links), "checkpoint", shown)
+    found = connected_components(links)
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert dict(map(tuple, found.collect())) == {i: 0 for i in [*range(20), 500]} | {i: 30 for i in range(30, 61)}
