@@ -44,9 +44,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     """The log ratio of trusted to corpus probability of each bucket.
 
     The corpus counts cover all documents, the target's all those whose ids
-    ``trusted`` lists.  Without any the weights are 0.
+    ``trusted`` lists.  Without any the weights are 0.  Both tables grow together, so
+    they join by a sorted merge at every size.
     """
-    target = trusted.select(F.col(id_col).alias("_id")).dropna().distinct()
+    target = trusted.select(F.col(id_col).alias("_id")).dropna().distinct().hint("merge")
     marked = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).join(
         target, F.col("_doc") == F.col("_id"), "left").select("_id", _words(F.col("_text")).alias("_words"))
     counts = _with_hashes(marked).select("_id", F.explode(F.concat("_one", "_two")).alias("gram")) \
