@@ -27,3 +27,11 @@ def test_stages_drop_what_they_should(spark, scratch):
     assert kept & set(range(200)) == {i for i in range(200) if i % 4}
     assert 300 not in kept and 301 in kept and 303 not in kept
     assert len(kept & {302, 304, 305}) == 1  # emptied and empty documents are copies of each other
+
+
+def test_tokenization_keeps_one_python_process_for_each_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "Some words"), (2, None), (3, " two  spaces ")], "doc_id long, text string")
+    tokenized = corpus_pipeline.tokenize(spark, docs, "")
+    tokenized.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.doc_id, len(r.ids) > 0, r.round_trip) for r in tokenized.collect()] == [(1, True, True), (2, False, True), (3, True, True)]
