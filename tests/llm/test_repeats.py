@@ -121,3 +121,22 @@ def test_collocations(spark, step):
 
 def test_collocations_without_rows(spark):
     assert collocations.collocations(collocations.frequent_phrases(spark.createDataFrame([], PHRASES))).count() == 0
+
+
+def test_phrases_are_not_spelled_by_every_task(spark, monkeypatch):
+    # Made-up texts that all hold the same phrases, dealt to 16 tasks.
+    texts = spark.range(640).selectExpr("concat('one two three. text', id) as text", "'en' as lang").repartition(16).localCheckpoint()
+    spelled, spell = spark.sparkContext.accumulator(0), collocations._spell
+
+    def counted(*args):
+        def run(batches):
+            for batch in spell(*args)(batches):
+                spelled.add(len(batch))
+                yield batch
+
+        return run
+
+    monkeypatch.setattr(collocations, "_spell", counted)
+    found = collocations.frequent_phrases(texts)
+    assert {r.words for r in found.collect()} == {"", "one", "two", "three", "one two", "two three", "one two three"}
+    assert spelled.value < 16 * 7

@@ -37,6 +37,9 @@ SAMPLE_STEP = 8
 SAMPLE_COUNT = 2
 UNKNOWN = "und"
 SIZE_MASK = 7
+#: Frequent phrases are spelled by the texts of one part in 64, those it lacks by the parts up to 4, and so on.  Spelled by all
+#: texts at once, every phrase would be handed on by nearly every task.
+SPELLED_BY = (1, 4, 16, 64)
 #: A task hands on its counts when it holds this many phrases.
 HELD = 500_000
 #: Text that is looked at in one go; its phrases take many times its size.
@@ -188,10 +191,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
         known, number = known | new, number + 1
         more = count(texts, f"pass{number}", min_count, _count_border(max_words, known, new))
         found, new = found.union(more), extensible(more) & ~known
-    spelled = texts.mapInArrow(_spell(bit_filter(found, "phrase"), max_words), "phrase long, lang string, words string")
-    found.join(spelled.dropDuplicates(["phrase"]), "phrase").write.parquet(f"{folder}/spelled")
+    part, first, missing, spelled = F.pmod(F.xxhash64("text"), F.lit(SPELLED_BY[-1])), 0, found, []
+    for end in SPELLED_BY:
+        wanted = bit_filter(missing, "phrase")
+        if spelled and not wanted.any():
+            break
+        words = texts.where((part >= first) & (part < end)).mapInArrow(_spell(wanted, max_words), "phrase long, lang string, words string")
+        spelled.append(f"{folder}/spelled{end}")
+        missing.join(words.dropDuplicates(["phrase"]), "phrase").write.parquet(spelled[-1])
+        missing, first = missing.join(spark.read.parquet(spelled[-1]), "phrase", "left_anti"), end
     size = F.col("phrase").bitwiseAND(SIZE_MASK).cast("int").alias("size")
-    return spark.read.parquet(f"{folder}/spelled").select("lang", "words", size, "n")
+    return spark.read.parquet(*spelled).select("lang", "words", size, "n")
 
 
 def _inner(words: Column, first: Column, size: Column) -> Column:
