@@ -56,3 +56,12 @@ def test_lift_counts_each_ticket_once(spark):
     rows = [("1", str(i), p) for i, products in enumerate(held) for p in products] + [("1 ", "0", "X ")]
     got = affinity.products_bought_together(spark.createDataFrame(rows, "store_code string, sale_code string, product_code string"))
     assert [tuple(r) for r in got.collect()] == [("X", "Y", 3, 4, 5, 1.5)]
+
+
+def test_tickets_are_dealt_by_the_number_of_lines(spark, monkeypatch, capsys):
+    monkeypatch.setattr(affinity, "LINES_PER_TASK", 3)
+    rows = [("1", str(i), p) for i in range(10) for p in "xy"]  # made-up tickets
+    got = affinity.products_bought_together(spark.createDataFrame(rows, "store_code string, sale_code string, product_code string"))
+    got.explain()
+    assert ", 7), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [tuple(r) for r in got.collect()] == [("X", "Y", 10, 10, 10, 1.0)]

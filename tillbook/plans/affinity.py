@@ -10,6 +10,9 @@ from tillbook.functions import normalize_code, source_key
 from tillbook.functions.codes import WHITE_SPACE
 from tillbook.operators.groups import connected_components
 
+#: Lines whose tickets one task pairs.
+LINES_PER_TASK = 200_000
+
 
 def _tidy(text: str) -> Column:
     """Lower-cased text without white space around it, each run inside as one space."""
@@ -47,15 +50,19 @@ def customer_identity_groups(shoppers: DataFrame, service_customers: DataFrame,
 def products_bought_together(ticket_lines: DataFrame) -> DataFrame:
     """Every two products found on one ticket: tickets with both and with each, and the lift over chance.
 
-    Tickets are dealt out once; making their products distinct and pairing them both use that.
+    Tickets are dealt to as many tasks as their lines need, so the memory of a task doesn't grow with the table.
+    Each ticket's products meet as one list, which is paired product by product.
     """
-    baskets = ticket_lines.select(*[normalize_code(c).alias(c) for c in ("store_code", "sale_code", "product_code")]) \
-        .repartition("store_code", "sale_code").distinct()
+    tasks = -(-ticket_lines.count() // LINES_PER_TASK) or 1
     ticket = ["store_code", "sale_code"]
-    pairs = baskets.withColumnRenamed("product_code", "product_a").join(baskets.withColumnRenamed("product_code", "product_b"), ticket) \
-        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("tickets"))
-    sizes = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
-    every = baskets.select(*ticket).distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    baskets = ticket_lines.select(*[normalize_code(c).alias(c) for c in (*ticket, "product_code")]) \
+        .repartition(tasks, *ticket).groupBy(*ticket).agg(F.collect_set("product_code").alias("products"))
+    each = baskets.select(*ticket, "products", F.explode("products").alias("product_a"))
+    known = F.col("store_code").isNotNull() & F.col("sale_code").isNotNull()
+    pairs = each.select("product_a", F.explode(F.filter("products", lambda p: known & (p > F.col("product_a")))).alias("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("tickets"))
+    sizes = each.groupBy("product_a").agg(F.count(F.lit(1)).alias("n"))
+    every = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
     return pairs.join(sizes.toDF("product_a", "tickets_a"), "product_a").join(sizes.toDF("product_b", "tickets_b"), "product_b") \
         .select("product_a", "product_b", "tickets", "tickets_a", "tickets_b",
                 (F.col("tickets") * every / (F.col("tickets_a").cast("double") * F.col("tickets_b"))).alias("lift"))
