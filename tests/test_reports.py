@@ -3,9 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillbook.plans import finance, jobs, reports
+from tillbook.plans import finance, jobs, ledger, reports
 
 T = dt.datetime(2024, 5, 2, 10)
 
@@ -64,3 +65,13 @@ def test_the_stream_goes_on_where_it_stopped(spark, small_dir, scratch):
     assert jobs.streaming_monthly_revenue(spark, f"{scratch}/data", work=f"{scratch}/work").agg(F.sum("revenue")).first()[0] == first
     tickets.limit(100).write.mode("append").parquet(f"{scratch}/data/tickets.parquet")
     assert jobs.streaming_monthly_revenue(spark, f"{scratch}/data", work=f"{scratch}/work").agg(F.sum("revenue")).first()[0] == 2 * first
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_sales_rows_shuffle_without_what_follows_from_them(spark, small_dir, odd_dir, which):
+    fact = jobs.sales_fact(spark, small_dir if which == "small" else odd_dir)
+    essential = ledger.essential_columns(fact)
+    assert len(essential.columns) < len(fact.columns) - 10
+    back, own = ledger.all_columns(essential), fact.drop("origin")
+    assert back.dtypes == own.dtypes
+    assert back.exceptAll(own).isEmpty() and own.exceptAll(back).isEmpty()
