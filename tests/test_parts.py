@@ -74,3 +74,24 @@ def test_a_line_without_a_ticket_replaces_no_month(spark, small_dir, scratch):
     refresh_ledger(*tables, f"{scratch}/ledger")
     stray = tables[1].limit(1).withColumn("sale_code", F.lit("no such sale"))
     assert refresh_ledger(tables[0], tables[1].union(stray), tables[2], f"{scratch}/ledger").where("replaced").count() == 0
+
+
+def test_a_refresh_reads_a_table_once_to_compare_and_once_to_build(spark, small_dir, scratch):
+    tickets, lines, returns = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("tickets", "ticket_lines", "ticket_returns"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    seen, late = returns.mapInArrow(counted, returns.schema), F.col("sold_at") >= "2024-12-01"
+    for current, reads in ((tickets.where(~late), 2), (tickets, 4), (tickets, 5)):  # a new ledger, a changed one, the same
+        refresh_ledger(current, lines, seen, f"{scratch}/ledger")
+        assert read.value == reads * returns.count()
+
+
+def test_a_new_table_without_rows_has_no_parts(spark, scratch):
+    none = spark.createDataFrame([], "k string, a string")
+    assert replace_parts(none, f"{scratch}/t", F.col("k")) == []
+    assert replace_parts(none, f"{scratch}/noted", F.col("k"), note="empty") == []

Read the ticket tables once to compare and once to build in refresh_sales_ledger

Symptom: A refresh of the stored ledger read the ticket tables again for every comparison and every write.
Evidence: Building and then refreshing a ledger over 0.06 GB read 29,975,140 rows. The digests of the months were computed three times in a refresh, the changed months twice, and a new ledger was joined once just to list its months.
Fix: Digests and changed months stay on the executors' disks between comparing and storing. The months of a new table are listed from its folders after the write. Stored tables and reports are as before.
Effect: at 1 GB of input CPU 1853 -> 1333 s, shuffle 4.35 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.85 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 6475 -> 5186 s, shuffle 26.30 -> 22.85 GB, spill 0.00 -> 0.00 GB, read 31.94 -> 17.04 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1626 -> 1424 s, shuffle 4.37 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.82 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,16 @@ def _of_months(table: DataFrame, time: str, months: list[str]) -> DataFrame:
     return table.where(bounds & _month(time).isin(months))
 
 
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are compared and then stored on the executors' disks in between, so their tables aren't read again."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def refresh_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns: DataFrame, target: str,
                    cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Bring the retail ledger stored at ``target`` up to date with the ticket tables.
@@ -44,17 +58,19 @@ def refresh_ledger(tickets: DataFrame, ticket_lines: DataFrame, ticket_returns:
         own = part_digests(table, F.concat(F.lit(f"{time} "), _month(time)))
         digests = own if digests is None else digests.union(own)
     month = F.col("month").cast("string")
-    before = read_parts(spark, f"{target}_inputs")
-    if before is None or read_parts(spark, target) is None:
-        replaced = replace_parts(retail_ledger(tickets, ticket_lines, ticket_returns, cfg), target, month)
-        touched = True
-    else:
-        touched = sorted({name.split(" ")[1] for name in changed_parts(before, digests)})
-        replaced = touched and replace_parts(
-            retail_ledger(*(_of_months(table, time, touched) for table, time in (
-                (tickets, "sold_at"), (ticket_lines, "line_at"), (ticket_returns, "line_at"))), cfg), target, month, within=touched)
-    if touched:
-        replace_parts(digests.withColumnRenamed(PART, "input"), f"{target}_inputs", F.split("input", " ")[0])
+    with _computed_once(digests):
+        before = read_parts(spark, f"{target}_inputs")
+        if before is None or read_parts(spark, target) is None:
+            replaced = replace_parts(retail_ledger(tickets, ticket_lines, ticket_returns, cfg), target, month)
+            touched = True
+        elif touched := sorted({name.split(" ")[1] for name in changed_parts(before, digests)}):
+            with _computed_once(retail_ledger(*(_of_months(table, time, touched) for table, time in (
+                    (tickets, "sold_at"), (ticket_lines, "line_at"), (ticket_returns, "line_at"))), cfg)) as rows:
+                replaced = replace_parts(rows, target, month, within=touched)
+        else:
+            replaced = []
+        if touched:
+            replace_parts(digests.withColumnRenamed(PART, "input"), f"{target}_inputs", F.split("input", " ")[0])
     ledger = read_parts(spark, target)
     return ledger.groupBy("month").agg(F.count("*").alias("row_count"), F.sum("net_total").cast("decimal(38,2)").alias("net_total")) \
         .withColumn("replaced", month.isin(replaced))

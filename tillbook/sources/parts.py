@@ -65,8 +65,8 @@ def replace_parts(rows: DataFrame, path: str, part: Column, within: Sequence[str
     """Make the table at ``path`` hold exactly ``rows``, and return the parts that were replaced.
 
     ``part`` gives each row's part as text, never NULL.  With ``within``, only those parts are
-    compared and replaced, and ``rows`` holds no others.  ``rows`` is read twice, and
-    only changed parts of it the second time.
+    compared and replaced, and ``rows`` holds no others.  A new table computes ``rows`` once.  For a
+    stored one they are computed twice, and only changed parts of them the second time.
     """
     spark = rows.sparkSession
     stored, columns = _stored(spark, path), rows.columns
@@ -74,9 +74,8 @@ def replace_parts(rows: DataFrame, path: str, part: Column, within: Sequence[str
         rows = fit_schema(rows, [f for f in stored.schema if f.name not in (PART, MARK)])
     rows = rows.withColumns({PART: part, MARK: F.lit(None).cast("string")})
     marks = [(NOTE, note)] if note is not None else []
-    if stored is None:
-        replaced, mode = [r[0] for r in rows.select(PART).distinct().collect()], "static"
-    else:
+    replaced, mode = [], "static"
+    if stored is not None:
         old = stored.where(F.col(MARK).isNull())
         old = old if within is None else old.where(F.col(PART).isin(list(within)))
         changed = changed_parts(part_digests(old, PART, columns), part_digests(rows, PART, columns))
@@ -88,4 +87,6 @@ def replace_parts(rows: DataFrame, path: str, part: Column, within: Sequence[str
         # small parts share a task, and a large one is split between several
         rows.hint("rebalance", PART).unionByName(marked, allowMissingColumns=True).write.mode("overwrite") \
             .option("partitionOverwriteMode", mode).partitionBy(PART).parquet(path)
+    if stored is None and (new := _stored(spark, path)) is not None:
+        replaced = [r[0] for r in new.where(F.col(MARK).isNull()).select(PART).distinct().collect()]
     return sorted(replaced)
