@@ -65,3 +65,19 @@ def test_tickets_are_dealt_by_the_number_of_lines(spark, monkeypatch, capsys):
     got.explain()
     assert ", 7), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert [tuple(r) for r in got.collect()] == [("X", "Y", 10, 10, 10, 1.0)]
+
+
+def test_lines_are_shuffled_once_and_tickets_without_products_count(spark):
+    # Made-up lines: of 6 tickets, two hold X and Y; one has no product code, one a blank one, one no sale code and one no store.
+    rows = [("1", "1", "x"), ("1", "1", "y "), ("1", "2", "X"), ("1", "2", "y"), ("1", "3", None), ("1", "4", "  "),
+            ("1", None, "x"), ("1", None, "y"), (None, "1", "y")]
+    lines, read = spark.createDataFrame(rows, "store_code string, sale_code string, product_code string"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    got = affinity.products_bought_together(lines.mapInArrow(counted, lines.schema))
+    assert [tuple(r) for r in got.collect()] == [("X", "Y", 2, 3, 4, 1.0)]
+    assert read.value == 2 * len(rows)  # to count the lines and to shuffle them

@@ -12,6 +12,8 @@ from tillbook.operators.groups import connected_components
 
 #: Lines whose tickets one task pairs.
 LINES_PER_TASK = 200_000
+#: Stands for the ticket itself among its products: no normalised code ends in white space.
+TICKET = " "
 
 
 def _tidy(text: str) -> Column:
@@ -51,7 +53,8 @@ def products_bought_together(ticket_lines: DataFrame) -> DataFrame:
     """Every two products found on one ticket: tickets with both and with each, and the lift over chance.
 
     Tickets are dealt to as many tasks as their lines need, so the memory of a task doesn't grow with the table.
-    Each ticket's products meet as one list, which is paired product by product.
+    Each ticket's products meet as one list, which is paired product by product.  All tickets are counted
+    along with those of each product, so the lines are shuffled once.
     """
     tasks = -(-ticket_lines.count() // LINES_PER_TASK) or 1
     ticket = ["store_code", "sale_code"]
@@ -61,8 +64,9 @@ def products_bought_together(ticket_lines: DataFrame) -> DataFrame:
     known = F.col("store_code").isNotNull() & F.col("sale_code").isNotNull()
     pairs = each.select("product_a", F.explode(F.filter("products", lambda p: known & (p > F.col("product_a")))).alias("product_b")) \
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("tickets"))
-    sizes = each.groupBy("product_a").agg(F.count(F.lit(1)).alias("n"))
-    every = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    sizes = baskets.select(F.explode(F.concat("products", F.array(F.lit(TICKET)))).alias("product")) \
+        .groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    every = sizes.agg(F.max(F.when(F.col("product") == TICKET, F.col("n"))).cast("double")).scalar()
     return pairs.join(sizes.toDF("product_a", "tickets_a"), "product_a").join(sizes.toDF("product_b", "tickets_b"), "product_b") \
         .select("product_a", "product_b", "tickets", "tickets_a", "tickets_b",
                 (F.col("tickets") * every / (F.col("tickets_a").cast("double") * F.col("tickets_b"))).alias("lift"))
