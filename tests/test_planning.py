@@ -2,10 +2,13 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tillbook.plans import checks, jobs, planning
+from tillbook.plans import checks, jobs, planning, publish
+from tillbook.plans.sales import monthly_sales
+from tillbook.sources import read_tables
 
 COVER = "product_code string, store_code string, on_hand decimal(38,2), units_sold decimal(38,2)"
 
@@ -81,6 +84,33 @@ def test_published_tables_equal_their_jobs(spark, odd_dir, scratch):
     assert again == first
 
 
+def test_publishing_reads_each_large_table_few_times(spark, small_dir, scratch):
+    names = ("tickets", "ticket_lines", "ticket_returns", "service_tickets", "card_payments", "service_payments", "shoppers", "service_customers",
+             "products", "stock_levels", "inventory_counts", "payables", "registers", "store_register", "accounts")
+    tables, read = read_tables(spark, small_dir, *names), spark.sparkContext.accumulator(0)
+    headers = tables["tickets"].count()
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tables["tickets"] = tables["tickets"].mapInArrow(counted, tables["tickets"].schema)
+    publish.publish_star_schema(tables, f"{scratch}/published", f"{scratch}/stage")
+    # twice each for the ledger and the customers, once each for the history, the sellers, the calendar and the monthly sales
+    assert read.value <= 8 * headers
+    assert {path.name for path in Path(f"{scratch}/stage").iterdir()} == {"monthly_sales", "product_sale_span"}
+
+
+def test_monthly_sales_keep_stores_and_months_without_amounts(spark):
+    # Made-up sales: no store, no amounts, and two of one month.
+    rows = [(None, dt.datetime(2024, 1, 2, 3), Decimal(5), None), ("1", dt.datetime(2024, 1, 31, 23), None, None),
+            ("1", dt.datetime(2024, 2, 1), Decimal(1), Decimal(2)), ("1", dt.datetime(2024, 2, 1, 9), Decimal(3), None)]
+    sales = spark.createDataFrame(rows, "store_code string, sold_at timestamp_ntz, net_total decimal(18,2), cost decimal(18,2)")
+    assert {tuple(r) for r in monthly_sales(sales).collect()} == {
+        (None, dt.datetime(2024, 1, 1), 5, None), ("1", dt.datetime(2024, 1, 1), None, None), ("1", dt.datetime(2024, 2, 1), 4, 2)}
+
+
 def test_star_keys_of_the_tables(spark, odd_dir):
     got = {(r.table_name, r.key_column): r for r in jobs.unmatched_star_keys(spark, odd_dir).collect()}
     fact, houses = jobs.stock_fact(spark, odd_dir), jobs.warehouse_dim(spark, odd_dir)

Write the sales ledger once in publish_star_schema

Symptom: publish_star_schema wrote the retail ledger to a stage folder, read it back and wrote it again as the sales fact. Revenue and budget each summed all tickets.
Evidence: Over 0.11 GB, the two writes of the ledger took 64 of about 113 task seconds.
Fix: The sales fact is written straight from the ledger's join, and the products' sale spans are read from it. Revenue and budget start from one table of sales per store and month.
Effect: at 1 GB of input CPU 1483 -> 1331 s, shuffle 2.74 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.25 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6400 -> 4940 s, shuffle 17.75 -> 17.75 GB, spill 0.00 -> 0.00 GB, read 21.99 -> 13.51 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1657 -> 1273 s, shuffle 2.72 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.23 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -12,17 +12,17 @@ from tillbook.config import DEFAULT, RetailConfig
 from tillbook.functions import parse_timestamp_text
 from tillbook.plans import calendar, customers, finance, ledger, payments, products, stock, stores
 from tillbook.plans.loads import publish_copy
-from tillbook.plans.sales import retail_sales, sales_history
+from tillbook.plans.sales import monthly_sales, retail_sales, sales_history
 from tillbook.sources import write_stage
 
 
 def publish_star_schema(tables: Mapping[str, DataFrame], target: str, stage: str, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Build and publish twenty tables under ``target``, replacing the previous ones, and count their rows.
 
-    ``tables`` holds the raw tables by name.  The retail ledger and the products' sale spans, which several
+    ``tables`` holds the raw tables by name.  The monthly sales and the products' sale spans, which several
     tables need, are written to the new folder ``stage``; a table that others build on is read back as
-    published.  So each join of the large tables runs once.  The first failure ends the run with its
-    error; a new run over the same input gives the same tables.
+    published.  So each join of the large tables runs once and the ledger is written once.  The first
+    failure ends the run with its error; a new run over the same input gives the same tables.
 
     Returns table_name and row_count, counted on the published files.
     """
@@ -36,15 +36,15 @@ def publish_star_schema(tables: Mapping[str, DataFrame], target: str, stage: str
     sales = retail_sales(t["tickets"], cfg)
     register, registers, salon = t["store_register"], t["registers"], t["service_tickets"]
 
-    retail = write_stage(ledger.retail_ledger(t["tickets"], t["ticket_lines"], t["ticket_returns"], cfg), f"{stage}/retail_ledger")
-    publish("sales_fact", ledger.sales_fact(retail, ledger.service_ledger(salon, register, cfg), cfg))
+    retail = ledger.retail_ledger(t["tickets"], t["ticket_lines"], t["ticket_returns"], cfg)
+    fact = publish("sales_fact", ledger.sales_fact(retail, ledger.service_ledger(salon, register, cfg), cfg))
     publish("sales_history_5y", sales_history(t["tickets"], cfg))
     publish("payments_fact", payments.payments_fact(
         payments.retail_payments_summary(t["card_payments"], cfg), t["service_payments"], register, cfg))
     positions = stock.stock_positions(t["stock_levels"], cfg)
     publish("stock_fact", stock.stock_fact(positions, cfg))
 
-    span = write_stage(products.product_sale_span(retail), f"{stage}/product_sale_span")
+    span = write_stage(products.product_sale_span(fact.where(F.col("row_kind") != "service")), f"{stage}/product_sale_span")
     publish("product_profile", products.product_profile(t["products"], span, cfg))
     publish("product_dim", products.product_dim(t["products"], span, products.product_class(t["inventory_counts"]), registers, cfg))
     publish("customer_dim", customers.customer_dim(t["shoppers"], sales, register, t["service_customers"], cfg))
@@ -56,9 +56,10 @@ def publish_star_schema(tables: Mapping[str, DataFrame], target: str, stage: str
     publish("sales_calendar", calendar.sales_calendar([sales.select("sold_at"), salon.select(parse_timestamp_text("sold_at"))], cfg))
 
     expenses = publish("actual_expenses", finance.actual_expenses(t["payables"], t["accounts"]))
-    revenue = publish("actual_revenue", finance.actual_revenue(sales, salon, register, cfg))
+    monthly = write_stage(monthly_sales(sales), f"{stage}/monthly_sales")
+    revenue = publish("actual_revenue", finance.actual_revenue(monthly, salon, register, cfg))
     budget = publish("expense_budget", finance.expense_budget(
-        finance.budget_base(sales, salon, register), finance.budget_rates(t["accounts"])))
+        finance.budget_base(monthly, salon, register), finance.budget_rates(t["accounts"])))
     publish("finance_calendar", calendar.finance_calendar(budget))
     publish("expense_targets", finance.expense_targets(t["payables"], t["accounts"], cfg))
     allocation = publish("dc_cost_allocation", finance.dc_cost_allocation(revenue, expenses, cfg))

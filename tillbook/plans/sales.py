@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import DEFAULT, RetailConfig
-from tillbook.functions import normalize_code
+from tillbook.functions import month_start, normalize_code
 from tillbook.operators import filter_period, filter_trailing
 
 SALE_CODES = ("store_code", "sale_code", "customer_code", "seller_code")
@@ -24,6 +24,12 @@ def retail_sales(tickets: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
         | {"net_total": (F.col("net_amount") - F.col("return_amount")).cast("decimal(18,2)")})
 
 
+def monthly_sales(sales: DataFrame) -> DataFrame:
+    """Sales summed per store and month, whose first day stands as the sale time: enough for models by month."""
+    return sales.groupBy("store_code", month_start("sold_at").cast("timestamp_ntz").alias("sold_at")).agg(
+        F.sum("net_total").alias("net_total"), F.sum("cost").alias("cost"))
+
+
 def sales_history(tickets: DataFrame, cfg: RetailConfig = DEFAULT) -> DataFrame:
     """Ticket header sums per store and exact sale time over the trailing years."""
     recent = filter_trailing(tickets, "sold_at", cfg.as_of, cfg.history_years * 12, inclusive=True)
